@@ -70,19 +70,19 @@ def parse_mdy_date(c: Column | str) -> Column:
     """Month/day/four-digit-year text (one or two digits for month and day)
     forming a real calendar date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, F.lit("M/d/yyyy")))
+    return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, "M/d/yyyy"))
 
 
 def parse_compact_date(c: Column | str) -> Column:
     """Exactly eight digits YYYYMMDD forming a real date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """YYYY-MM-DD text forming a real date, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
