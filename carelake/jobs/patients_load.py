@@ -1,0 +1,40 @@
+"""Loading synthetic patient and condition CSV extracts into raw tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carelake.functions import row_hash
+from carelake.sources.landed import read_csv_folder
+from carelake.sources.raw import CONDITION_COLUMNS, PATIENT_COLUMNS
+from carelake.sources.writers import write_counted
+
+# Condition extracts name their dates `start` and `stop`.
+CONDITION_RENAMES = {"start": "start_dt", "stop": "stop_dt"}
+
+
+def load_patient_files(
+    spark: SparkSession,
+    patients_path: str,
+    conditions_path: str,
+    target: str,
+    loaded_at: dt.datetime,
+) -> DataFrame:
+    """Load both CSV folders into `<target>/patient_rows` and
+    `<target>/condition_rows` (replacing them) and report rows per table."""
+    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    patients = read_csv_folder(spark, patients_path, PATIENT_COLUMNS)
+    conditions = read_csv_folder(spark, conditions_path, CONDITION_COLUMNS, CONDITION_RENAMES)
+    counts = []
+    for name, df, cols in (
+        ("patient_rows", patients, PATIENT_COLUMNS),
+        ("condition_rows", conditions, CONDITION_COLUMNS),
+    ):
+        stamped = df.select(
+            *cols, stamp.alias("_loaded_at"), "_source_file", row_hash(cols, "nan").alias("_row_hash")
+        )
+        counts.append((name, write_counted(stamped, f"{target}/{name}", "overwrite")))
+    return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
