@@ -22,10 +22,10 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.common import Memo
+from carelake.llm.common import Memo, free_name
 
 # How byte-level vocabularies split text before any merge.
 SPLIT_PATTERN = (
@@ -169,37 +169,29 @@ def codec(definition: str) -> BytePairCodec:
     return BytePairCodec(definition)
 
 
-def bpe_functions(spark: SparkSession, vocabulary: str) -> tuple:
-    """Column functions `encode(text) -> binary` and `decode(binary) -> string`.
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """`docs` with `token_ids` (packed ids), `n_tokens` and the `decoded` text added.
 
     `vocabulary` is the path of the vocabulary file, read once by the caller's
-    process; executors get its content, which has a fixed size."""
-    with open(vocabulary, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        run = codec(definition.value).encode
-        return pd.Series([run(t or "") for t in texts], dtype=object)
-
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        run = codec(definition.value).decode
-        return pd.Series([None if i is None else run(i) for i in ids], dtype=object)
-
-    return encode, decode
-
-
-def encode_texts(docs: DataFrame, vocabulary: str, text: str | Column = "text") -> DataFrame:
-    """`docs` with `token_ids` (packed ids), `n_tokens` and `decoded` text added.
-
+    process; executors get its content, whose size does not depend on the data.
     A null text counts as empty and gives no ids and an empty decoded text.
     Columns of those three names are replaced; all others pass through, and
     repeated rows stay."""
-    encode, decode = bpe_functions(docs.sparkSession, vocabulary)
-    column = F.col(text) if isinstance(text, str) else text
+    with open(vocabulary, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        run = codec(definition.value)
+        ids = [run.encode(t or "") for t in texts]
+        return pd.DataFrame({"token_ids": ids, "decoded": list(map(run.decode, ids))}, dtype=object)
+
+    coded = free_name(docs.columns, "coded")
     return (
-        docs.withColumn("token_ids", encode(column))
-        .withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
-        .withColumn("decoded", decode("token_ids"))
+        docs.withColumn(coded, round_trip(F.col(f"`{text}`")))
+        .withColumns({
+            "token_ids": F.col(f"{coded}.token_ids"),
+            "n_tokens": (F.length(f"{coded}.token_ids") / 4).cast("long"),
+            "decoded": F.col(f"{coded}.decoded")})
+        .drop(coded)
     )
