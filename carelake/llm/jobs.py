@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, simhash
+from carelake.llm import bpe, mixing, simhash, topk_search
 from carelake.llm.common import table
 
 
@@ -35,3 +35,18 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document: 3-word
     shingles, fingerprints linked at 3 or fewer differing bits."""
     return simhash.near_duplicates(table(spark, root, "documents"), words=3, distance=3)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest integer inner product for every vector
+    whose id is divisible by 50, among all others.  Vectors that are null or hold
+    null or non-finite components take no part."""
+    rows = table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"), topk_search.integer_weights(F.col("embedding")).alias("weights"))
+    return topk_search.top_k(rows, rows.where("id % 50 = 0"), k=5)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words taken from every document when sources are mixed to weights 5, 2, 1
+    and none gives more than three times its own words."""
+    return mixing.words_taken(table(spark, root, "documents"), weights=(5, 2, 1), most=3)
