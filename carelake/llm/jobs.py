@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, mixing, simhash, topk_search
+from carelake.llm import bpe, language_mix, mixing, simhash, topk_search
 from carelake.llm.common import table
 
 
@@ -50,3 +50,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words taken from every document when sources are mixed to weights 5, 2, 1
     and none gives more than three times its own words."""
     return mixing.words_taken(table(spark, root, "documents"), weights=(5, 2, 1), most=3)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside a
+    held-out fifth, with the share of the text that it covers."""
+    return language_mix.identify_languages(table(spark, root, "documents"))
