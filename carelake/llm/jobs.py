@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, language_mix, mixing, simhash, topk_search
+from carelake.llm import bpe, language_mix, license_scan, mixing, quality_rules, simhash, topk_search, unigram_counts
 from carelake.llm.common import table
 
 
@@ -56,3 +56,25 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learned from the labelled documents outside a
     held-out fifth, with the share of the text that it covers."""
     return language_mix.identify_languages(table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Places of licence phrases in every document and the licences it names."""
+    found = license_scan.scan_licenses(table(spark, root, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+        F.array_join("granted", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+        "score", "reusable")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document in its best segmentation by piece scores."""
+    pieces = unigram_counts.read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    return unigram_counts.count_tokens(table(spark, root, "documents"), pieces)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document and whether it is kept, given its own text and how
+    often the documents of its source fail."""
+    return quality_rules.judge_documents(table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rejected")
