@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, language_mix, license_scan, mixing, quality_rules, simhash, topk_search, unigram_counts
+from carelake.llm import bpe, html_text, language_mix, license_scan, mixing, quality_rules, simhash, topk_search, unigram_counts
 from carelake.llm.common import table
 
 
@@ -78,3 +78,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     often the documents of its source fail."""
     return quality_rules.judge_documents(table(spark, root, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rejected")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page and its number of characters."""
+    found = html_text.extract_text(table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
