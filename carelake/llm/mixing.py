@@ -38,7 +38,7 @@ def capped_targets(sizes: list[int], weights: list[float], most: float = 3.0) ->
         unit = left / sum(weights[i] for i in open_)
         full = [i for i in open_ if unit * weights[i] > most * sizes[i]]
         for i in full or open_:
-            targets[i] = most * sizes[i] if full else unit * weights[i]
+            targets[i] = float(most * sizes[i]) if full else unit * weights[i]
             left -= targets[i]
         open_ = [i for i in open_ if i not in set(full)] if full else []
     return targets
