@@ -179,7 +179,8 @@ def mix_spans(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: in
         list(zip(range(len(sizes)), plan.sources, plan.sizes, plan.targets)),
         "number long, named string, source_size long, target double")
     sized = sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("named"))).drop("named")
-    spans = _slots(sized, plan, shard_slots, seed).join(_pieces(sized, block_words), ["number", "block"])
+    # Both sides grow with the data, though what they are made from looks small.
+    spans = _slots(sized, plan, shard_slots, seed).join(_pieces(sized, block_words).hint("merge"), ["number", "block"])
     return spans.select("shard", "place", "row", "copy", "first_word", "n_words"), sized.drop("number")
 
 
