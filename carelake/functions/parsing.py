@@ -23,10 +23,12 @@ NULL_MARKERS = (
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 # No separators, currency signs, blanks or exponents.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-MDY_PATTERN = r"^[0-9][0-9]?/[0-9][0-9]?/[0-9][0-9][0-9][0-9]$"
-COMPACT_DATE_PATTERN = "^" + "[0-9]" * 8 + "$"
-ISO_DATE_PATTERN = "^" + "[0-9]" * 4 + "-[0-9][0-9]-[0-9][0-9]$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+# The same with an optional exponent, or NaN.
+DOUBLE_PATTERN = r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+MDY_PATTERN = r"^[0-9][0-9]?/[0-9][0-9]?/[0-9][0-9][0-9][0-9]\z"
+COMPACT_DATE_PATTERN = "^" + "[0-9]" * 8 + r"\z"
+ISO_DATE_PATTERN = "^" + "[0-9]" * 4 + r"-[0-9][0-9]-[0-9][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,7 +65,8 @@ def try_whole_number(c: Column | str) -> Column:
 
 def try_double(c: Column | str) -> Column:
     """Parse a double; 'NaN' gives NaN, junk gives NULL."""
-    return _col(c).try_cast("double")
+    c = _col(c)
+    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
 
 
 def parse_mdy_date(c: Column | str) -> Column:

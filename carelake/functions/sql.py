@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from carelake.functions.parsing import (
     COMPACT_DATE_PATTERN,
+    DOUBLE_PATTERN,
     ISO_DATE_PATTERN,
     MDY_PATTERN,
     PLAIN_NUMBER_PATTERN,
@@ -24,7 +25,7 @@ def blank_to_null(c: str) -> str:
 
 def try_decimal(c: str, precision: int = 18, scale: int = 2) -> str:
     return (
-        f"CASE WHEN {c} RLIKE '{PLAIN_NUMBER_PATTERN}' "
+        f"CASE WHEN {c} RLIKE r'{PLAIN_NUMBER_PATTERN}' "
         f"THEN try_cast({c} AS DECIMAL({precision},{scale})) END"
     )
 
@@ -34,19 +35,19 @@ def try_whole_number(c: str) -> str:
 
 
 def try_double(c: str) -> str:
-    return f"try_cast({c} AS DOUBLE)"
+    return f"CASE WHEN {c} RLIKE r'{DOUBLE_PATTERN}' THEN try_cast({c} AS DOUBLE) END"
 
 
 def parse_mdy_date(c: str) -> str:
-    return f"CASE WHEN {c} RLIKE '{MDY_PATTERN}' THEN try_to_date({c}, 'M/d/yyyy') END"
+    return f"CASE WHEN {c} RLIKE r'{MDY_PATTERN}' THEN try_to_date({c}, 'M/d/yyyy') END"
 
 
 def parse_compact_date(c: str) -> str:
-    return f"CASE WHEN {c} RLIKE '{COMPACT_DATE_PATTERN}' THEN try_to_date({c}, 'yyyyMMdd') END"
+    return f"CASE WHEN {c} RLIKE r'{COMPACT_DATE_PATTERN}' THEN try_to_date({c}, 'yyyyMMdd') END"
 
 
 def parse_iso_date(c: str) -> str:
-    return f"CASE WHEN {c} RLIKE '{ISO_DATE_PATTERN}' THEN try_to_date({c}, 'yyyy-MM-dd') END"
+    return f"CASE WHEN {c} RLIKE r'{ISO_DATE_PATTERN}' THEN try_to_date({c}, 'yyyy-MM-dd') END"
 
 
 def row_hash(columns: Iterable[str], null_token: str) -> str:

@@ -1,14 +1,12 @@
-"""Payment anomaly queries.  The forest is fitted once per input folder and
-seed, saved under the shared folder, and reused by the scoring queries."""
+"""Payment anomaly queries.  The forest is fitted once for the same
+payments and seed, saved under the shared folder, and reused by the scoring queries."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.jobs.common import DEFAULT_SEED, layers, publish
+from carelake.jobs.common import DEFAULT_SEED, content_key, layers, publish
 from carelake.plans import anomaly as A
 from carelake.session import path_exists, shared_dir
 from carelake.sources.writers import write_counted
@@ -18,11 +16,11 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, layers(spark, root).fct_provider_payments, "fct_provider_payments")
 
 
-def forest(spark: SparkSession, root: str, seed: int = DEFAULT_SEED):
-    key = hashlib.sha1(f"{root}|{seed}|{A.N_TREES}|{A.SAMPLE_SIZE}".encode()).hexdigest()[:16]
+def forest(spark: SparkSession, facts: DataFrame, seed: int = DEFAULT_SEED):
+    key = content_key(A.payment_features(facts).select(*A.FEATURES), seed, A.N_TREES, A.SAMPLE_SIZE)
     folder = f"{shared_dir(spark)}/models/isolation-{key}"
     if not path_exists(spark, f"{folder}/nodes/_SUCCESS"):
-        nodes, psi = A.fit(_facts(spark, root), seed)
+        nodes, psi = A.fit(facts, seed)
         write_counted(nodes.withColumn("sample_size", F.lit(psi)), f"{folder}/nodes", "overwrite")
     nodes = spark.read.parquet(f"{folder}/nodes")
     psi = nodes.select("sample_size").first().sample_size
@@ -30,13 +28,14 @@ def forest(spark: SparkSession, root: str, seed: int = DEFAULT_SEED):
 
 
 def isolation_forest_fit(spark: SparkSession, root: str) -> DataFrame:
-    nodes, _ = forest(spark, root)
+    nodes, _ = forest(spark, _facts(spark, root))
     return nodes
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
-    nodes, psi = forest(spark, root)
-    return A.score(spark, _facts(spark, root), nodes, psi)
+    facts = _facts(spark, root)
+    nodes, psi = forest(spark, facts)
+    return A.score(spark, facts, nodes, psi)
 
 
 def anomaly_score_flag(spark: SparkSession, root: str) -> DataFrame:

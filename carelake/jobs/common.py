@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.plans.warehouse import Layers, build_layers
 from carelake.session import run_folder
@@ -39,3 +41,11 @@ def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(spark, 'tables')}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def content_key(rows: DataFrame, *settings) -> str:
+    """A name for what is made from these rows with these settings: changed rows or
+    settings give another name, their order doesn't matter."""
+    total = F.sum(F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns)).cast("decimal(38,0)"))
+    found = rows.agg(F.count(F.lit(1)), total).first()
+    return hashlib.sha1(repr((*found, sorted(rows.columns), settings)).encode()).hexdigest()[:16]

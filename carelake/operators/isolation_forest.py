@@ -71,21 +71,41 @@ def draw_samples(
     sample_size: int,
     seed: int,
 ) -> DataFrame:
-    """(tree_id, features...) with min(sample_size, n_rows) rows per tree."""
+    """(tree_id, features...) with min(sample_size, n_rows) rows per tree.
+
+    Rows are drawn, not values.  Equal rows are counted first; each tree enters a
+    value with the probability that any of its copies is drawn, and then draws how
+    many are.  About twice the sample enters, and a random order picks from it."""
     psi = min(sample_size, n_rows)
     keep = min(1.0, 2.0 * psi / max(n_rows, 1))
-    keyed = rows.withColumn("_key", key)
+    counted = rows.withColumn("_key", key).groupBy("_key", *rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     trees = F.filter(
         F.sequence(F.lit(0), F.lit(n_trees - 1)),
-        lambda t: _unit_hash(F.lit(seed), t, F.col("_key")) < F.lit(keep),
+        lambda t: _unit_hash(F.lit(seed), t, F.col("_key")) >= F.pow(F.lit(1.0 - keep), F.col("_copies")),
     )
-    drawn = keyed.select("*", F.explode(trees).alias("tree_id"))
-    order = _unit_hash(F.lit(seed), F.col("tree_id"), F.col("_key"))
-    w = Window.partitionBy("tree_id").orderBy(order, F.col("_key"))
+    entered = counted.select("*", F.explode(trees).alias("tree_id"))
+
+    def copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            drawn, orders = [], [np.empty(0)]
+            for row_key, tree, n in zip(pdf["_key"], pdf["tree_id"], pdf["_copies"]):
+                rng = np.random.default_rng([seed, tree, row_key % 2**64])
+                if keep < 1:  # the first copy drawn, then the others after it
+                    any_drawn = -np.expm1(n * np.log1p(-keep))
+                    first = min(n, max(1, math.ceil(np.log1p(-rng.random() * any_drawn) / np.log1p(-keep))))
+                    n = 1 + rng.binomial(n - first, keep)
+                drawn.append(n)
+                orders.append(rng.random(n))
+            out = pdf.loc[pdf.index.repeat(drawn)]
+            yield out.assign(_order=np.concatenate(orders))
+
+    schema = T.StructType([*entered.schema.fields, T.StructField("_order", T.DoubleType())])
+    w = Window.partitionBy("tree_id").orderBy("_order", "_key")
     return (
-        drawn.withColumn("_pick", F.row_number().over(w))
+        entered.mapInPandas(copies, schema)
+        .withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") <= psi)
-        .drop("_pick")
+        .drop("_pick", "_order", "_copies")
     )
 
 

@@ -155,13 +155,13 @@ def event_row_hash(events: DataFrame) -> DataFrame:
     )
 
 
-_QUARTER = re.compile(r"^(?:20)?(\d{2})[qQ]([1-4])$")
+_QUARTER = re.compile(r"(?:20)?([0-9]{2})[qQ]([1-4])")
 
 
 def quarter_bounds(quarter: str) -> tuple[str, str]:
     """First and last day of a quarter given as '2024q4' or '24Q1' (20xx),
     as YYYYMMDD text."""
-    m = _QUARTER.match(quarter.strip()) if isinstance(quarter, str) else None
+    m = _QUARTER.fullmatch(quarter) if isinstance(quarter, str) else None
     if not m:
         raise ValueError(f"quarter must look like '2024q4' or '24Q1', got {quarter!r}")
     year, q = 2000 + int(m.group(1)), int(m.group(2))

@@ -32,7 +32,9 @@ def avg_payment_by_state(payments: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("recipient_state")
         .agg(
             F.count(F.lit(1)).alias("payments"),
-            F.avg("payment_amount_usd").cast("double").alias("avg_payment_usd"),
+            F.try_divide(
+                F.sum("payment_amount_usd").cast("double"), F.count("payment_amount_usd")
+            ).alias("avg_payment_usd"),
         )
     )
     ranked = top_k(per_state, k, [F.desc("avg_payment_usd"), F.asc("recipient_state")])
@@ -122,11 +124,11 @@ def patient_age_risk_profile(mart: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_recipients(payments: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_recipients(payments: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Distinct recipient NPIs per manufacturer from mergeable HLL sketches.
 
     Sketches stay in exact list mode for small counts and switch to HLL
-    (about 1.6% standard error at lgConfigK 12) for large ones; being
+    (about 0.8% standard error at lgConfigK 14) for large ones; being
     mergeable they can also be stored per day and unioned later."""
     npi = F.when(_non_empty("recipient_npi"), F.col("recipient_npi"))
     return payments.groupBy("paying_manufacturer").agg(

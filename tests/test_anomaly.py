@@ -49,3 +49,11 @@ def test_small_inputs_use_every_row(spark):
     df = spark.createDataFrame([(float(i), float(i % 3)) for i in range(10)], "a double, b double")
     samples = IF.draw_samples(df, F.xxhash64("a", "b"), 10, 5, 256, 1)
     assert samples.groupBy("tree_id").count().where("count != 10").count() == 0
+
+
+def test_repeated_rows_fill_every_tree(spark):
+    """Few distinct values among many rows still give full samples, in proportion."""
+    df = spark.range(20_000).selectExpr("cast(pmod(id, 4) = 0 as double) a", "cast(0 as double) b")
+    samples = IF.draw_samples(df, F.xxhash64("a", "b"), 20_000, 100, 256, 1).groupBy("tree_id").agg(F.count("*").alias("n"), F.avg("a").alias("share")).collect()
+    assert len(samples) == 100 and {r.n for r in samples} == {256}
+    assert abs(np.mean([r.share for r in samples]) - 0.25) < 0.02

@@ -140,3 +140,30 @@ def test_ingest_jobs_on_tables(spark, medium):
     assert rows.count() == J.copy_payments_by_name(spark, medium).where("status = 'loaded'").count()
     events = J.load_event_pages(spark, medium)
     assert events.count() == sum(r.rows_loaded for r in report if r.dataset == "events")
+
+
+def test_long_fields_and_lone_carriage_returns_stay_in_their_record():
+    from carelake.sources.landed import split_csv
+
+    long = "x" * 200_000
+    assert list(split_csv(f'a,b\r\n{long},"1\r\n2"\nc\rd,\n\n"",e')) == [
+        (0, 1, ["a", "b"]), (1, 2, [long, "1\r\n2"]), (2, 4, ["c\rd", None]), (3, 6, ["", "e"])]
+
+
+def test_a_page_is_one_object_of_any_field_types(spark):
+    from carelake.sources.landed import parse_pages
+
+    report = '{"safetyreportid": "1", "sender": "text", "occurcountry": "US"}'
+    pages = {"good": f'{{"results": [{report}]}}', "junk": '{"results": []} x', "two": "{}{}", "pair": "{},{}", "list": "[]", "cut": '{"results": [', "empty": '{"results": []}'}
+    files = spark.createDataFrame([(k, bytearray(v.encode())) for k, v in pages.items()], "file_path string, content binary")
+    found = {r.file_path: r for r in parse_pages(files).collect()}
+    assert {k for k, r in found.items() if r.valid} == {"good", "empty"}
+    assert found["good"].results[0].safetyreportid == "1" and found["good"].results[0].occurcountry == "US"
+
+
+def test_only_plain_numbers_parse(spark):
+    from carelake.functions.parsing import try_decimal, try_double
+
+    texts = ["12.5", "12.5\n", "12d", "0x1p3", "NaN", "1e3"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_decimal("t").cast("string"), try_double("t").cast("string")).collect()
+    assert [tuple(r) for r in rows] == [("12.50", "12.5"), (None, None), (None, None), (None, None), (None, "NaN"), (None, "1000.0")]
