@@ -15,7 +15,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later steps then depend on files that every executor can read, not on
     recomputing `df`, and the planner knows the size of what it joins."""
     path = f"{run_folder(df.sparkSession, 'corpus')}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
