@@ -104,13 +104,18 @@ def words(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def content_mark(docs: DataFrame) -> Column:
+    """Hash of a row's columns (without maps, which have no hash)."""
+    return F.xxhash64(*(f"`{f.name}`" for f in docs.schema if "map<" not in f.dataType.simpleString()))
+
+
 def _pieces(sized: DataFrame, block_words: int) -> DataFrame:
     """The part of each document that lies in each block of its source.
 
     A document's place in its source is a running sum over one slice of the source
     plus the lengths of the slices before, so a source of any size is spread."""
-    sliced = sized.where("size > 0").withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(SLICES)))
-    within = Window.partitionBy("number", "slice").orderBy("row")
+    sliced = sized.where("size > 0").withColumn("slice", F.pmod("mark", F.lit(SLICES)))
+    within = Window.partitionBy("number", "slice").orderBy("mark", "row")
     before = Window.partitionBy("number").orderBy("slice")
     slices = sliced.groupBy("number", "slice").agg(F.sum("size").alias("length"))
     slices = slices.select("number", "slice", (F.sum("length").over(before) - F.col("length")).alias("offset"))
@@ -164,13 +169,15 @@ def mix_spans(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: in
               shard_slots: int = 8192, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """The spans of documents that make up the mix, and the sizes behind it.
 
-    `sized` is a stored table with a row number that tells rows apart (`row`), the
-    `source` and the number of words (`size`).  Sources, in code point order with
+    `sized` is a stored table with a row number that tells rows apart (`row`), a hash
+    of the row's content that orders them (`mark`), the `source` and the number of
+    words (`size`).  Sources, in code point order with
     null last, take `weights` in turn and share the total number of words; a source
     gives at most `most` times its own words.  The first result has `shard`, `place`,
     `row`, `copy`, `first_word` and `n_words`; the second adds `source_size` and
-    `target` to `sized`.  Rows of size 0 give no span, repeated rows count each, no
-    rows give no spans.  Equal input and seed give the equal mix."""
+    `target` to these.  Rows of size 0 give no span, repeated rows count each, no
+    rows give no spans.  Equal rows and seed give the equal mix,
+    however the rows are stored."""
     sizes = dict(sized.groupBy("source").agg(F.sum("size")).limit(MOST_SOURCES + 1).collect())
     if len(sizes) > MOST_SOURCES:
         raise ValueError(f"the mix has weights for {MOST_SOURCES} sources at most")
@@ -181,7 +188,7 @@ def mix_spans(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: in
     sized = sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("named"))).drop("named")
     # Both sides grow with the data, though what they are made from looks small.
     spans = _slots(sized, plan, shard_slots, seed).join(_pieces(sized, block_words).hint("merge"), ["number", "block"])
-    return spans.select("shard", "place", "row", "copy", "first_word", "n_words"), sized.drop("number")
+    return spans.select("shard", "place", "row", "copy", "first_word", "n_words"), sized.drop("number", "mark")
 
 
 def words_taken(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
@@ -189,7 +196,9 @@ def words_taken(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     (`source_size`), words the mix takes from the source (`target`) and from this
     row (`taken`, repeats counted).  Settings as in `mix_spans`."""
     sized = written(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").alias("source"), words(text).alias("size")), "sizes")
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), content_mark(docs).alias("mark"),
+            F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").alias("source"), words(text).alias("size")), "sizes")
     spans, sizes = mix_spans(sized, **settings)
     taken = spans.groupBy("row").agg(F.sum("n_words").alias("taken"))
     return sizes.join(taken, "row", "left").select(
@@ -223,7 +232,7 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
     from which nothing is taken are left out.  Settings as in `mix_spans`."""
     row, cuts = free_name(docs.columns, "row"), free_name(docs.columns, "cuts")
     stored = written(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
-    sized = written(stored.select(F.col(row).alias("row"), F.col(f"`{source}`").alias("source"), words(text).alias("size")), "sizes")
+    sized = written(stored.select(F.col(row).alias("row"), content_mark(docs).alias("mark"), F.col(f"`{source}`").alias("source"), words(text).alias("size")), "sizes")
     spans = (
         mix_spans(sized, **settings)[0].groupBy("row", "copy")
         .agg(F.collect_list(F.struct("first_word", "n_words")).alias(cuts)).select(F.col("row").alias(row), cuts))

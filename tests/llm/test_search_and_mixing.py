@@ -42,7 +42,7 @@ def test_mix_keeps_to_targets(spark, small):
     assert (rows["taken"] <= 3 * rows["size"]).all()
     sources = rows.groupby("source_size").agg(size=("size", "sum"), target=("target", "max"), taken=("taken", "sum"))
     assert (sources.index == sources["size"]).all() and (abs(sources["taken"] - sources["target"]) < 100).all()
-    again = mixing.words_taken(docs).toPandas()
+    again = mixing.words_taken(docs.repartition(5, "n_chars")).toPandas()
     assert rows.sort_values("doc_id").reset_index(drop=True).equals(again.sort_values("doc_id").reset_index(drop=True))
     mixed = mixing.mixed_documents(docs).groupBy("doc_id").agg(F.sum(mixing.words("text")).alias("n")).toPandas()
     merged = rows[rows["taken"] > 0].merge(mixed, on="doc_id", how="outer")
