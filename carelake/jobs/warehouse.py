@@ -69,5 +69,5 @@ ORDER BY Payments DESC, Recipient_State
 
 
 def capped_report(spark: SparkSession, root: str) -> DataFrame:
-    build_warehouse(spark, root).collect()
+    build_warehouse(spark, root)
     return W.capped_report(spark, DEFAULT_ANALYST_QUERY)

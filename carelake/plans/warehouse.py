@@ -10,10 +10,14 @@ tables on every run, and reporting views expose the marts unchanged.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelake.operators import checks as C
 from carelake.plans import models as M
@@ -67,22 +71,41 @@ class Layers:
     mart_patient_risk: DataFrame
 
 
-def build_layers(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.date | str) -> Layers:
-    sp = M.stg_payments(spark, raw["payment_rows"])
-    se = M.stg_adverse_events(spark, raw["event_rows"])
-    spa = M.stg_patients(spark, raw["patient_rows"])
-    sc = M.stg_conditions(spark, raw["condition_rows"])
+def build_layers(
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    as_of: dt.date | str,
+    keep: Callable[[DataFrame, str], DataFrame] = lambda model, name: model,
+) -> Layers:
+    """Every model over the raw tables.  `keep` gets each model with its name and
+    returns what later models read: the plan itself, or a table written from it."""
+    sp = keep(M.stg_payments(spark, raw["payment_rows"]), "stg_payments")
+    se = keep(M.stg_adverse_events(spark, raw["event_rows"]), "stg_adverse_events")
+    spa = keep(M.stg_patients(spark, raw["patient_rows"]), "stg_patients")
+    sc = keep(M.stg_conditions(spark, raw["condition_rows"]), "stg_conditions")
     return Layers(
         stg_payments=sp,
         stg_adverse_events=se,
         stg_patients=spa,
         stg_conditions=sc,
-        fct_provider_payments=M.fct_provider_payments(spark, sp),
-        fct_adverse_events=M.fct_adverse_events(spark, se),
-        mart_patient_risk=M.mart_patient_risk(spark, spa, sc, as_of),
+        fct_provider_payments=keep(M.fct_provider_payments(spark, sp), "fct_provider_payments"),
+        fct_adverse_events=keep(M.fct_adverse_events(spark, se), "fct_adverse_events"),
+        mart_patient_risk=keep(M.mart_patient_risk(spark, spa, sc, as_of), "mart_patient_risk"),
     )
 
 
+def filled_objects(raw: dict[str, DataFrame], layers: Layers) -> DataFrame:
+    """Rows and non-NULL values (load metadata aside) of every raw table and model."""
+    objects = [("raw", name, df) for name, df in raw.items()]
+    objects += [("staging" if name.startswith("stg_") else "marts", name, df) for name, df in vars(layers).items()]
+    parts = []
+    for layer, name, df in objects:
+        filled = [F.count(F.col(c)) for c in df.columns if not c.startswith("_")]
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), reduce(add, filled).alias("filled_values")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("object_name"), "row_count", "filled_values"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def risk_tier_counts(mart: DataFrame) -> DataFrame:
     """Patients per risk tier; repeated patient rows count each time."""
     return mart.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("patients"))
@@ -159,8 +182,17 @@ def quality_report(layers: Layers) -> DataFrame:
     return C.with_status(out)
 
 
-def _bind(model_sql: str, names: dict[str, str], **extra: str) -> str:
-    return model_sql.format(**names, **extra)
+# Table property of everything that `publish_warehouse` makes.
+MADE_BY = ("made_by", "carelake.warehouse")
+
+
+def _claimed(spark: SparkSession, name: str) -> str:
+    """`name`, if it is free or was published by an earlier build; else an error."""
+    if spark.catalog.tableExists(name):
+        found = {(r.key, r.value) for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if MADE_BY not in found:
+            raise ValueError(f"{name} exists and was not made by a warehouse build; choose another prefix")
+    return name
 
 
 def publish_warehouse(
@@ -168,39 +200,50 @@ def publish_warehouse(
     raw_paths: dict[str, str],
     location: str,
     as_of: dt.date | str,
+    prefix: str = "",
 ) -> DataFrame:
     """Publish every layer into the catalog and report rows per object.
 
     `raw_paths` maps each raw table name to its Parquet path; they are
     registered as external tables in namespace `raw` with declared schemas.
     Marts are written under `location` (a new folder for each run) and
-    registered in namespace `marts`; staging and reporting are views.
+    registered in namespace `marts`; staging and reporting are views.  `prefix`
+    is put before the names of the four namespaces.  Objects of an earlier build
+    are registered anew, their files stay; any other object of such a name is an
+    error, before anything changes.
     Returns one row per object: layer, object_name, kind, row_count."""
-    for ns in ("raw", "staging", "marts", "reporting"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{location}/{ns}.db'")
+    made = "TBLPROPERTIES ('{}' = '{}')".format(*MADE_BY)
+    space = {layer: f"{prefix}{layer}" for layer in ("raw", "staging", "marts", "reporting")}
+    wanted = {"raw": raw_paths, "staging": STAGING_MODELS, "marts": MART_MODELS, "reporting": REPORTING_VIEWS}
+    for layer, names in wanted.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {space[layer]} LOCATION '{location}/{layer}.db'")
+        for name in names:
+            _claimed(spark, f"{space[layer]}.{name}")
+
+    def register(name: str, path: str, schema: T.StructType) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}' {made}")
+
+    def bound(sql: str, names: dict[str, str], **extra: str) -> str:
+        return sql.format(**{k: f"{prefix}{v}" for k, v in names.items()}, **extra)
+
     for name, path in raw_paths.items():
-        spark.sql(f"DROP TABLE IF EXISTS raw.{name}")
-        spark.catalog.createTable(
-            f"raw.{name}", path=path, source="parquet", schema=RAW_SCHEMAS[name]
-        )
+        register(f"{space['raw']}.{name}", path, RAW_SCHEMAS[name])
     objects = []
     for name, (sql, names) in STAGING_MODELS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW staging.{name} AS {_bind(sql, names)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {space['staging']}.{name} {made} AS {bound(sql, names)}")
         objects.append(("staging", name, "view"))
-    as_of_sql = M.date_literal(as_of)
     for name, (sql, names) in MART_MODELS.items():
-        table_location = f"{location}/marts/{name}"
-        spark.sql(_bind(sql, names, as_of=as_of_sql)).write.mode("errorifexists").parquet(
-            table_location
-        )
-        spark.sql(f"DROP TABLE IF EXISTS marts.{name}")
-        spark.catalog.createTable(f"marts.{name}", path=table_location, source="parquet")
+        mart = spark.sql(bound(sql, names, as_of=M.date_literal(as_of)))
+        mart.write.mode("errorifexists").parquet(f"{location}/marts/{name}")
+        register(f"{space['marts']}.{name}", f"{location}/marts/{name}", mart.schema)
         objects.append(("marts", name, "table"))
     for view, mart in REPORTING_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW reporting.{view} AS SELECT * FROM marts.{mart}")
+        spark.sql(f"CREATE OR REPLACE VIEW {space['reporting']}.{view} {made} AS SELECT * FROM {space['marts']}.{mart}")
         objects.append(("reporting", view, "view"))
     counts = [
-        spark.table(f"{layer}.{name}")
+        spark.table(f"{space[layer]}.{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(
             F.lit(layer).alias("layer"),

@@ -55,16 +55,19 @@ LANDING_RESULT = T.StructType(
 )
 
 
-def landing_target(area: str) -> F.Column:
-    """Where a landed file goes: <area>/<dataset>/run_date=<date>/<file name>."""
-    name = F.element_at(F.split("file_path", "/"), -1)
-    return F.concat_ws(
-        "/",
-        F.lit(area.rstrip("/")),
-        F.col("dataset"),
-        F.concat(F.lit("run_date="), F.date_format("run_date", "yyyy-MM-dd")),
-        name,
-    )
+def landing_place() -> F.Column:
+    """Where a file goes in a landing area: <dataset>/run_date=<date>/<its whole path>.
+    Steps up (`..`) are spelt out, so no file leaves the area."""
+    inside = F.regexp_replace(F.ltrim(F.col("file_path"), F.lit("/")), r"(^|/)\.\.(?=/|$)", "$1%2E%2E")
+    day = F.concat(F.lit("run_date="), F.date_format("run_date", "yyyy-MM-dd"))
+    return F.concat_ws("/", "dataset", day, inside)
+
+
+def landed_sizes(spark: SparkSession, area: str) -> DataFrame:
+    """`place` and `bytes` of every file in a landing area."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(area)
+    end = "/".join(area.rstrip("/").rsplit("/", 2)[-2:])
+    return files.select(F.element_at(F.split("path", rf"\Q/{end}/\E", 2), 2).alias("place"), F.col("length").alias("bytes"))
 
 
 def filesystem_for(uri: str):
@@ -94,6 +97,7 @@ def _write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def land_files(landings: DataFrame, area: str) -> DataFrame:
     """Write each landing's exact bytes under the landing area, one file per
     row, from the executors.  Each row replaces only its own target file."""
-    return landings.select("file_path", landing_target(area).alias("target"), "content").mapInPandas(
+    target = F.concat(F.lit(f"{area.rstrip('/')}/"), landing_place())
+    return landings.select("file_path", target.alias("target"), "content").mapInPandas(
         _write_files, LANDING_RESULT
     )

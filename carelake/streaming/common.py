@@ -32,7 +32,7 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*")
 
 
-def file_stream(spark: SparkSession, schema, path: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, schema, path: str, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet file stream over a folder or a single table file (for a
     file, its folder is the base path)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -1,22 +1,25 @@
-"""Incremental loading of landed files: each path exactly once.
-
-Landings stream in (landed_at order within the source).  For every
-micro-batch, each path's earliest landing in the batch is taken, paths
-already in the ledger are set aside as skipped, and the rest are loaded:
-their row counts (by the bulk-load rules) go to the ledger.  Progress is in
-the checkpoint and the ledger is written per batch id, so stopping and
-restarting never loads a path twice, and a rerun with no new files adds
-nothing.
+"""Incremental loading of landed files: each path once, from its earliest landing.
+
+Landings stream in, in any order and any number at a time.  Of every
+micro-batch, each path's earliest landing is loaded by the bulk-copy rules
+(fields by position, reports of valid pages): its rows go to the raw tables and
+their number to the ledger.  Landings of a path already loaded are set aside as
+skipped.  Should an earlier landing arrive after a later one, it is loaded too,
+and readers see its rows in place of the later ones.
+
+Everything is written per batch id and the ledger comes last, so stopping and
+restarting never loads a path twice, and a rerun with no new files adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.session import path_exists
 from carelake.sources import landed as L
+from carelake.sources.raw import RAW_SCHEMAS
 from carelake.streaming.common import file_stream, run_available
 
 LANDED_SCHEMA = T.StructType(
@@ -52,36 +55,54 @@ def _ledger(spark: SparkSession, state: str, before_batch: int | None = None) ->
 def _process(state: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = L.earliest_landings(batch)
-        done = _ledger(spark, state, batch_id).select("file_path")
-        new = first.join(done, "file_path", "left_anti")
-        skipped = batch.join(new.select("file_path", "landed_at"), ["file_path", "landed_at"], "left_anti")
-        counts = L.load_report(new).select("file_path", "rows_loaded")
-        ledger = new.select("file_path", "dataset", "landed_at").join(counts, "file_path", "left")
-        ledger.write.mode("overwrite").parquet(f"{state}/ledger/batch={batch_id}")
-        skipped.select(
-            "file_path", "landed_at", F.lit("LOAD_SKIPPED").alias("status")
-        ).write.mode("overwrite").parquet(f"{state}/skipped/batch={batch_id}")
+
+        def put(df: DataFrame, name: str) -> DataFrame:
+            path = f"{state}/{name}/batch={batch_id}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        done = _ledger(spark, state, batch_id).groupBy("file_path").agg(F.min("landed_at").alias("loaded_at"))
+        new = (
+            L.earliest_landings(batch).join(done, "file_path", "left")
+            .where("loaded_at IS NULL OR landed_at < loaded_at").drop("loaded_at")
+        )
+        times = new.select(F.col("file_path").alias("_source_file"), F.col("landed_at").alias("_loaded_at"))
+        counts = []
+        for name, copied in (
+            ("payment_rows", L.copy_payments(new.where("dataset = 'payments'"), "position")),
+            ("event_rows", L.copy_events(new.where("dataset = 'events'"))),
+        ):
+            rows = copied.where("status = 'loaded'").withColumnRenamed("file_path", "_source_file").join(times, "_source_file")
+            stored = put(rows.select(*RAW_SCHEMAS[name].fieldNames()), name)
+            counts.append(stored.groupBy(F.col("_source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows_loaded")))
+        loaded_rows = new.select("file_path", "dataset", "landed_at").join(counts[0].unionByName(counts[1]), "file_path", "left")
+        left = batch.join(new.select("file_path", "landed_at"), ["file_path", "landed_at"], "left_anti")
+        put(left.select("file_path", "landed_at", F.lit("LOAD_SKIPPED").alias("status")), "skipped")
+        put(loaded_rows.withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0))), "ledger")
 
     return handle
 
 
-def run(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> None:
-    stream = file_stream(spark, LANDED_SCHEMA, source, files_per_batch)
+def run(spark: SparkSession, source: str, state: str, **limits: int) -> None:
+    """Load what has landed at `source` since the last run; `limits` as in `file_stream`."""
+    stream = file_stream(spark, LANDED_SCHEMA, source, **limits)
     run_available(stream, f"{state}/checkpoint", _process(state), "append")
 
 
 def loaded(spark: SparkSession, state: str) -> DataFrame:
-    return _ledger(spark, state).select("file_path", "dataset", "landed_at", "rows_loaded")
+    """One row for each path: dataset, landing loaded, and its number of rows."""
+    first = F.min_by(F.struct("dataset", "landed_at", "rows_loaded"), "landed_at")
+    return _ledger(spark, state).groupBy("file_path").agg(first.alias("first")).select("file_path", "first.*")
+
+
+def raw_rows(spark: SparkSession, state: str, name: str) -> DataFrame:
+    """The rows loaded into the raw table `name`, those of each path's earliest landing."""
+    path = f"{state}/{name}"
+    rows = spark.read.schema(RAW_SCHEMAS[name]).option("basePath", path).parquet(f"{path}/batch=*")
+    kept = loaded(spark, state).select(F.col("file_path").alias("_source_file"), F.col("landed_at").alias("_loaded_at"))
+    return rows.drop("batch").join(kept, ["_source_file", "_loaded_at"], "left_semi")
 
 
 def skipped(spark: SparkSession, state: str) -> DataFrame:
     path = f"{state}/skipped"
     return spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-
-
-def arrival_order(landed: DataFrame) -> DataFrame:
-    """Landings numbered in landed_at order (ties by path)."""
-    return landed.withColumn(
-        "arrival", F.dense_rank().over(Window.orderBy("landed_at", "file_path"))
-    )

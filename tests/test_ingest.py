@@ -6,6 +6,7 @@ All file contents below are made up for the tests.
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.jobs import ingest as J
@@ -48,7 +49,7 @@ def test_copy_positional_and_by_name(spark):
     files = _files(spark, [("p/a.csv", "payments", T0, content)])
     by_name = {r.line_no: r for r in L.copy_payments(files, "name").collect()}
     assert by_name[2].status == "loaded" and by_name[2].record_id == "v0"
-    assert by_name[2].program_year == "v15" and by_name[2].paying_mfr_or_gpo_name == "v9"
+    assert by_name[2].program_year == "v15" and by_name[2][PAYMENT_COLUMNS[9]] == "v9"
     assert by_name[3].status == "rejected" and by_name[3].record_id is None
     assert by_name[4].status == "rejected"
     positional = {r.line_no: r for r in L.copy_payments(files, "position").collect()}
@@ -60,7 +61,7 @@ def test_load_payments_markers_headers_and_hash(spark):
     content = _csv(header, [["1", "2023", "z", "NA"], ["2", "", "z", "5.00"], ["3", "2023", "z"]])
     content += "4,2023,z,\"1,200\"\r\n".encode("latin-1") + "5,2023,z,S\xf8ren\n".encode("latin-1")
     files = _files(spark, [("p/b.csv", "payments", T0, content)])
-    rows = {r.record_id: r for r in L.payment_rows_from_files(files, F.lit(T0)).collect()}
+    rows = {r.record_id: r for r in L.rows_from_csv(files, "payments", F.lit(T0)).collect()}
     assert set(rows) == {"1", "2", "4", "5"}
     assert rows["1"].total_amount_of_payment_usdollars is None
     assert rows["2"].program_year is None and rows["4"].total_amount_of_payment_usdollars == "1,200"
@@ -113,9 +114,18 @@ def test_landing_area_replaces_only_its_file(spark):
     again = _files(spark, [("x/a.csv", "payments", T0, b"three!")])
     Wr.land_files(again, area).collect()
     Wr.land_files(again, area).collect()
-    on_disk = {r.path.rsplit("/", 1)[-1]: r.length for r in
-               spark.read.format("binaryFile").load(area + "/*/*/*").collect()}
-    assert on_disk == {"a.csv": 6, "b.csv": 3}
+    Wr.land_files(_files(spark, [("y/a.csv", "payments", T0, b"four"), ("/../z.csv", "payments", T0, b"5")]), area).collect()
+    day = "payments/run_date=2024-02-01"
+    assert {r.place: r.bytes for r in Wr.landed_sizes(spark, area).collect()} == {
+        f"{day}/x/a.csv": 6, f"{day}/x/b.csv": 3, f"{day}/y/a.csv": 4, f"{day}/%2E%2E/z.csv": 1}
+
+
+def test_landing_write_reports_the_latest_landing_of_each_path(spark, odd):
+    landed = spark.read.parquet(f"{odd}/landed_files.parquet").collect()
+    latest = {}
+    for r in sorted(landed, key=lambda r: r.landed_at):
+        latest[r.file_path] = (r.dataset, r.run_date, r.landed_at, len(r.content))
+    assert {r.file_path: tuple(r)[1:] for r in J.landing_write(spark, odd).collect()} == latest
 
 
 def test_raw_table_write_modes(spark, small):
@@ -167,3 +177,24 @@ def test_only_plain_numbers_parse(spark):
     texts = ["12.5", "12.5\n", "12d", "0x1p3", "NaN", "1e3"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(try_decimal("t").cast("string"), try_double("t").cast("string")).collect()
     assert [tuple(r) for r in rows] == [("12.50", "12.5"), (None, None), (None, None), (None, None), (None, "NaN"), (None, "1000.0")]
+
+
+def test_patient_files_load_by_header_name(spark):
+    # Made-up records; the header is out of order, padded and lacks columns.
+    content = ' CODE ,START,Patient,extra\n1,2020-01-01,"p\n1",x\n2,NA,pé,x\n3,2020-01-01\n'.encode()
+    rows = L.rows_from_csv(_files(spark, [("c.csv", "conditions", T0, content)]), "conditions", F.lit(T0)).collect()
+    assert [(r.code, r.start_dt, r.patient, r.stop_dt) for r in rows] == [("1", "2020-01-01", "p\n1", None), ("2", None, "pé", None)]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_refresh_builds_every_model_from_landed_files(spark, request, which):
+    root = request.getfixturevalue(which)
+    found = {r.object_name: r for r in J.refresh_from_landing(spark, root).collect()}
+    assert len(found) == 11
+    assert found["payment_rows"].row_count == J.load_payment_files(spark, root).count()
+    assert found["event_rows"].row_count == J.load_event_pages(spark, root).count()
+    loads = {r.table_name: r.rows_loaded for r in J.load_patient_files(spark, root).collect()}
+    assert loads == {n: found[n].row_count for n in ("patient_rows", "condition_rows")} and min(loads.values()) > 0
+    assert found["stg_payments"].row_count == found["payment_rows"].row_count
+    assert 0 < found["fct_provider_payments"].filled_values
+    assert 0 < found["mart_patient_risk"].row_count <= found["patient_rows"].row_count

@@ -1,8 +1,10 @@
 """Streaming jobs: final state equals the batch answer, across restarts."""
 
+import datetime as dt
+
 from carelake.jobs import streams as J
 from carelake.session import run_folder
-from carelake.sources.raw import read_raw
+from carelake.sources.raw import PAYMENT_COLUMNS, read_raw
 from carelake.streaming import event_first_seen, expected, file_load, payment_load_counts
 from tests.oracle import assert_same
 
@@ -49,3 +51,20 @@ def test_incremental_file_load_skips_relanded_paths(spark, data_dir):
     assert len(rows) == len(firsts)
     relanded = landed.groupBy("file_path").count().where("count > 1").count()
     assert file_load.skipped(spark, state).count() >= relanded
+
+
+def test_incremental_load_keeps_the_earliest_landing_in_any_order(spark):
+    # Made-up files: one path lands three times and arrives in the order 2, 3, 1.
+    def landing(day, lines):
+        head = ",".join(PAYMENT_COLUMNS)
+        content = "\n".join([head, *[",".join([line] * 16) for line in lines]]).encode()
+        return ("p/a.csv", "payments", "csv", dt.date(2024, 1, 1), dt.datetime(2024, 1, day), content)
+
+    inbox, state = run_folder(spark, "inbox"), run_folder(spark, "file-load")
+    for i, landed in enumerate([landing(2, "bb"), landing(3, "ccc"), landing(1, "a")]):
+        spark.createDataFrame([landed], file_load.LANDED_SCHEMA).write.parquet(f"{inbox}/arrival={i}")
+        file_load.run(spark, f"{inbox}/*", state)
+    assert [tuple(r) for r in file_load.loaded(spark, state).collect()] == [("p/a.csv", "payments", dt.datetime(2024, 1, 1), 1)]
+    rows = file_load.raw_rows(spark, state, "payment_rows").collect()
+    assert [(r.record_id, r.program_year, r._source_file) for r in rows] == [("a", "a", "p/a.csv")]
+    assert [r.landed_at.day for r in file_load.skipped(spark, state).collect()] == [3]

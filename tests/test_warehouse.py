@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.jobs import warehouse as J
+from carelake.jobs.common import raw_paths
 from carelake.plans import models as M
+from carelake.plans import warehouse as W
 from carelake.plans import warehouse_expected as E
+from carelake.session import run_folder
 from carelake.sources.raw import RAW_SCHEMAS
 from tests.oracle import assert_same
 
@@ -113,6 +116,17 @@ def test_warehouse_rerun_is_stable(spark, small):
         "raw", "staging", "marts", "reporting"}
 
 
+def test_warehouse_leaves_other_tables_alone(spark, small):
+    spark.sql(f"CREATE DATABASE other_marts LOCATION '{run_folder(spark, 'other')}'")
+    spark.sql("CREATE TABLE other_marts.fct_adverse_events USING parquet AS SELECT 1 AS x")
+    with pytest.raises(ValueError, match="other_marts.fct_adverse_events"):
+        W.publish_warehouse(spark, raw_paths(small), run_folder(spark, "warehouse"), "2025-01-01", prefix="other_")
+    assert spark.table("other_marts.fct_adverse_events").collect()[0].x == 1
+    spark.sql("DROP TABLE other_marts.fct_adverse_events")
+    built = W.publish_warehouse(spark, raw_paths(small), run_folder(spark, "warehouse"), "2025-01-01", prefix="other_")
+    assert built.count() == 10 and spark.catalog.tableExists("other_reporting.rpt_patient_risk")
+
+
 def test_capped_report_lowercases_and_caps(spark, small):
     J.build_warehouse(spark, small).collect()
     from carelake.plans.warehouse import capped_report
