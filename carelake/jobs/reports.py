@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.jobs.common import layers
 from carelake.plans import reports as R
+from carelake.sources.raw import read_table
 
 
 def reports_by_quarter(spark: SparkSession, root: str) -> DataFrame:
@@ -46,3 +47,12 @@ def approx_distinct_recipients(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_payment_quantiles(layers(spark, root).fct_provider_payments)
+
+
+def drug_reaction_signals(spark: SparkSession, root: str) -> DataFrame:
+    return R.drug_reaction_signals(read_table(spark, root, "report_batches"))
+
+
+def manufacturer_payments_and_reports(spark: SparkSession, root: str) -> DataFrame:
+    models = layers(spark, root)
+    return R.manufacturer_payments_and_reports(models.fct_provider_payments, models.fct_adverse_events)

@@ -176,3 +176,21 @@ SELECT CAST(floor(age_at_study_end / 10) * 10 AS INTEGER) AS age_band, risk_tier
   count(*) AS patients, count(*) FILTER (WHERE is_deceased) AS deceased
 FROM ({MART_PATIENT_RISK}) GROUP BY ALL
 """
+
+DRUG_REACTION_SIGNALS = """
+WITH r AS (SELECT lower(trim(drug_name)) AS drug, lower(trim(reaction)) AS reaction FROM report_batches),
+pairs AS (SELECT drug, reaction, count(*) AS n FROM r GROUP BY ALL),
+drugs AS (SELECT drug, count(*) AS d FROM r GROUP BY ALL),
+reactions AS (SELECT reaction, count(*) AS e FROM r GROUP BY ALL)
+SELECT p.drug, p.reaction, n, d, e, CASE WHEN e > n THEN (n / d) / ((e - n) / ((SELECT count(*) FROM r) - d)) END AS prr
+FROM pairs p JOIN drugs ON p.drug IS NOT DISTINCT FROM drugs.drug
+  JOIN reactions ON p.reaction IS NOT DISTINCT FROM reactions.reaction
+"""
+
+MANUFACTURER_PAYMENTS_AND_REPORTS = f"""
+WITH p AS (SELECT upper(trim(paying_manufacturer)) AS m, count(*) AS n, sum(payment_amount_usd) AS usd
+           FROM ({FCT_PROVIDER_PAYMENTS}) GROUP BY 1),
+e AS (SELECT upper(trim(manufacturer_sender)) AS m, count(*) AS n FROM ({FCT_ADVERSE_EVENTS}) GROUP BY 1)
+SELECT coalesce(p.m, e.m) AS manufacturer, coalesce(p.n, 0) AS payments, coalesce(usd, 0) AS total_usd, coalesce(e.n, 0) AS reports
+FROM p FULL JOIN e ON p.m = e.m WHERE coalesce(p.m, e.m) <> ''
+"""

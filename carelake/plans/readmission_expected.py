@@ -21,6 +21,14 @@ WITH f AS (SELECT DISTINCT * FROM ({PATIENT_FEATURES}))
 SELECT * FROM f WHERE patient_id IN (SELECT patient_id FROM f GROUP BY 1 HAVING count(*) = 1)
 """
 
+ALL_LOADS = "(SELECT * FROM patient_rows UNION ALL SELECT * FROM patient_resends)"
+
+QUARANTINED_FEATURES = f"""
+WITH f AS ({PATIENT_FEATURES.replace("FROM patient_rows", f"FROM {ALL_LOADS}")}),
+v AS (SELECT f AS whole, patient_id, count(*) AS n FROM f GROUP BY ALL)
+SELECT patient_id, sum(n) AS feature_rows, count(*) AS versions FROM v GROUP BY 1 HAVING count(*) > 1
+"""
+
 SCORING_GATE = """
 SELECT request_id,
   list_filter([

@@ -85,7 +85,7 @@ def manufacturer_totals(payments: DataFrame) -> DataFrame:
     )
     # The grand total is summed over the aggregated rows (one per
     # manufacturer), not over the payments again.
-    grand = F.sum("total_usd").over(Window.partitionBy())
+    grand = per_mfr.agg(F.sum("total_usd")).scalar()
     return per_mfr.withColumn(
         "share",
         F.when(grand != 0, F.col("total_usd").cast("double") / grand.cast("double")),
@@ -154,3 +154,38 @@ def approx_payment_quantiles(payments: DataFrame, accuracy: int = 1000) -> DataF
         "n",
         F.col("p.v").cast("decimal(18,2)").alias("amount_usd"),
     )
+
+
+def drug_reaction_signals(reports: DataFrame) -> DataFrame:
+    """The proportional reporting ratio of every drug and reaction: the share of the
+    drug's reports that name the reaction, over that share for all other drugs.
+
+    Totals are sums over the counted pairs, which are as many as drugs times
+    reactions at most, however many reports there are."""
+    named = [F.lower(F.trim(F.col(c))).alias(n) for c, n in (("drug_name", "drug"), ("reaction", "reaction"))]
+    pairs = reports.select(*named).groupBy("drug", "reaction").agg(F.count(F.lit(1)).alias("reports"))
+    everything = pairs.agg(F.sum("reports")).scalar()
+    counted = pairs.withColumns({
+        "drug_reports": F.sum("reports").over(Window.partitionBy("drug")),
+        "reaction_reports": F.sum("reports").over(Window.partitionBy("reaction")),
+    })
+    others = F.try_divide(F.col("reaction_reports") - F.col("reports"), everything - F.col("drug_reports"))
+    return counted.withColumn("prr", F.try_divide(F.col("reports") / F.col("drug_reports"), others))
+
+
+def manufacturer_payments_and_reports(payments: DataFrame, events: DataFrame) -> DataFrame:
+    """Payments made and adverse event reports sent by each manufacturer, matched by
+    name in upper case without surrounding spaces."""
+
+    def counted(rows: DataFrame, name: str, amount: F.Column, kind: str) -> DataFrame:
+        manufacturer = F.upper(F.trim(F.col(name))).alias("manufacturer")
+        return rows.select(manufacturer, amount.alias("usd")).where("manufacturer != ''").groupBy("manufacturer").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("usd").alias("usd")).withColumn("kind", F.lit(kind))
+
+    both = counted(payments, "paying_manufacturer", F.col("payment_amount_usd"), "payment").unionByName(
+        counted(events, "manufacturer_sender", F.lit(0).cast("decimal(18,2)"), "report"))
+    return both.groupBy("manufacturer").agg(
+        F.sum(F.when(F.col("kind") == "payment", F.col("n")).otherwise(0)).alias("payments"),
+        F.coalesce(F.sum("usd"), F.lit(0)).cast("decimal(38,2)").alias("total_usd"),
+        F.sum(F.when(F.col("kind") == "report", F.col("n")).otherwise(0)).alias("reports"),
+    )

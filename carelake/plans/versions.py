@@ -9,6 +9,7 @@ the first batch that carries it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,27 +35,24 @@ CURRENT_COLUMNS = (
 )
 
 
-def load_feed(spark: SparkSession, batches: DataFrame, path: str) -> VersionedTable:
-    """Apply every batch of `batches` in version order to a new table at `path`.
+def load_feed(
+    spark: SparkSession, batches: DataFrame, path: str, renames: Sequence[tuple[str, str, int]] = ()
+) -> VersionedTable:
+    """Apply every batch of `batches` to a new table at `path`.
 
-    The version list is small (one row per commit) and is the only thing
-    brought to the driver; each batch is written by a distributed job."""
+    `renames` has old name, new name and the first version under the new name.
+    Versions between two changes of the columns are committed by one write."""
     table = VersionedTable(spark, path)
-    commits = (
-        batches.groupBy("version")
-        .agg(F.min("committed_at").alias("committed_at"))
-        .orderBy("version")
-        .collect()
-    )
-    first_time = commits[0].committed_at if commits else None
-    table.create(BASE_SCHEMA, first_time)
-    pending = sorted(ADDED_COLUMNS, key=lambda c: c[2])
-    for commit in commits:
-        while pending and pending[0][2] <= commit.version:
-            name, data_type, _ = pending.pop(0)
-            table.add_column(name, data_type, commit.version, commit.committed_at)
-        batch = batches.where(F.col("version") == commit.version)
-        table.append(batch, commit.version, commit.committed_at)
+    table.create(BASE_SCHEMA)
+    changes = [(version, table.add_column, name, kind) for name, kind, version in ADDED_COLUMNS]
+    changes += [(version, table.rename_column, old, new) for old, new, version in renames]
+    for version, change, name, how in sorted(changes, key=lambda c: c[0]):
+        table.append_versions(batches.where(F.col("version") < version))
+        batches = batches.where(F.col("version") >= version)
+        change(name, how, version)
+        if change == table.rename_column:
+            batches = batches.withColumnRenamed(name, how)
+    table.append_versions(batches)
     return table
 
 

@@ -31,3 +31,5 @@ SELECT version, min(committed_at) AS committed_at, 'append' AS operation, count(
   CAST(CASE WHEN version >= 4 THEN 6 ELSE 5 END AS INTEGER) AS column_count
 FROM report_batches GROUP BY version
 """
+
+RENAME_COLUMN = APPEND_VERSION.replace("drug_name", "drug_name AS product_name")

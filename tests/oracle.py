@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "payment_rows", "event_rows", "patient_rows", "condition_rows", "landed_files",
-    "report_batches", "questions", "scoring_requests",
+    "report_batches", "questions", "scoring_requests", "patient_resends",
 )
 
 

@@ -32,6 +32,8 @@ CASES = [
     (JR.physician_totals, E.PHYSICIAN_TOTALS),
     (JR.receive_vs_report_quarter, E.RECEIVE_VS_REPORT_QUARTER),
     (JR.patient_age_risk_profile, E.PATIENT_AGE_RISK_PROFILE),
+    (JR.drug_reaction_signals, E.DRUG_REACTION_SIGNALS),
+    (JR.manufacturer_payments_and_reports, E.MANUFACTURER_PAYMENTS_AND_REPORTS),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (J.scan_as_of_version, E.SCAN_AS_OF_VERSION_3),
     (J.scan_as_of_time, E.SCAN_AS_OF_2025_03_12),
     (J.version_history, E.VERSION_HISTORY),
+    (J.rename_column, E.RENAME_COLUMN),
 ]
 
 
@@ -51,3 +52,38 @@ def test_ten_then_five_scenario(spark):
         table.append(second, 2, dt.datetime(2025, 1, 3))
     assert table.scan().count() == 15
     assert table.scan_as_of_time(dt.datetime(2024, 12, 31)).count() == 0
+
+
+def test_renamed_columns_keep_their_old_name_in_old_versions(spark):
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("drug", T.StringType())])
+    table = VersionedTable(spark, run_folder(spark, "renames"))
+    table.create(schema)
+    table.append(spark.createDataFrame([("a", "x")], schema), 1, dt.datetime(2025, 1, 1))
+    files = set(spark.read.parquet(table.data_path).inputFiles())
+    table.rename_column("drug", "product", 2)
+    for old, new in (("drug", "other"), ("product", "id"), ("product", "drug"), ("none", "other")):
+        with pytest.raises(VersionRefused):
+            table.rename_column(old, new, 3)
+    table.append(spark.createDataFrame([("b", "y")], "id string, product string"), 2, dt.datetime(2025, 1, 2))
+    again = VersionedTable(spark, table.path)
+    assert [r.operation for r in again.log().orderBy("entry").collect()] == ["create", "append", "rename_column", "append"]
+    assert sorted((r.id, r["product"], r.version) for r in again.scan().collect()) == [("a", "x", 1), ("b", "y", 2)]
+    assert [r.asDict() for r in again.scan_as_of_version(1).collect()] == [{"id": "a", "drug": "x"}]
+    assert files < set(spark.read.parquet(table.data_path).inputFiles())
+
+
+def test_an_append_that_stopped_before_its_log_entry_leaves_no_rows(spark, monkeypatch):
+    table = VersionedTable(spark, run_folder(spark, "stopped"))
+    table.create(T.StructType([T.StructField("id", T.StringType())]))
+    rows = spark.createDataFrame([("a",)], "id string")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(table, "_write_log", stop)
+        with pytest.raises(RuntimeError):
+            table.append(rows, 1, dt.datetime(2025, 1, 1))
+    assert table.scan().count() == 0
+    table.append(rows, 1, dt.datetime(2025, 1, 1))
+    assert [tuple(r) for r in table.scan().collect()] == [("a", 1)]
