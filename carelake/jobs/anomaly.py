@@ -13,7 +13,7 @@ from carelake.sources.writers import write_counted
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return publish(spark, layers(spark, root).fct_provider_payments, "fct_provider_payments")
+    return publish(spark, layers(spark, root).fct_provider_payments.select(*A.COLUMNS), "payments")
 
 
 def forest(spark: SparkSession, facts: DataFrame, seed: int = DEFAULT_SEED):
@@ -35,7 +35,7 @@ def isolation_forest_fit(spark: SparkSession, root: str) -> DataFrame:
 def _scores(spark: SparkSession, root: str) -> DataFrame:
     facts = _facts(spark, root)
     nodes, psi = forest(spark, facts)
-    return A.score(spark, facts, nodes, psi)
+    return A.flag(publish(spark, A.score(spark, facts, nodes, psi), "scores"))
 
 
 def anomaly_score_flag(spark: SparkSession, root: str) -> DataFrame:

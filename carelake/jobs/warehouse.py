@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.jobs.common import layers, publish, raw_paths, study_end
+from carelake.jobs.common import layers, publish, raw_paths, raw_tables, study_end
 from carelake.plans import warehouse as W
 from carelake.session import run_folder
 
@@ -47,7 +47,13 @@ def orphan_conditions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return W.quality_report(layers(spark, root))
+    """Results of the declared data tests.  Models that take a shuffle to build are
+    written once for all of their tests."""
+
+    def keep(model: DataFrame, name: str) -> DataFrame:
+        return publish(spark, model, name) if name in ("stg_adverse_events", "mart_patient_risk") else model
+
+    return W.quality_report(W.build_layers(spark, raw_tables(spark, root), study_end(), keep))
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -240,10 +240,25 @@ def score_rows(
     return rows.mapInPandas(score, schema)
 
 
-def flag_lowest(scored: DataFrame, raw: str, contamination: float = 0.05, accuracy: int = 100000):
-    """Shift scores so 0 sits at the `contamination` quantile (approximate,
-    rank error about 1/accuracy) and flag rows below it."""
-    offset = scored.agg(F.percentile_approx(raw, contamination, accuracy).alias("o"))
-    return scored.withColumn("anomaly_score", F.col(raw) - offset.select("o").scalar()).withColumn(
-        "is_anomaly", F.col("anomaly_score") < 0
-    )
+def lower_quantile(values: DataFrame, share: float, bins: int = 10_000) -> float | None:
+    """The smallest value in [-1, 0] of a one-column table that at least `share` of its
+    non-NULL values don't exceed; exact.  At most bins + 1 counts come to the driver,
+    which tell the bin to look into."""
+    value = F.col(values.columns[0])
+    bin_of = F.floor(value * bins)
+    counts = values.where(value.isNotNull()).groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n")).orderBy("bin").collect()
+    before, wanted = 0, math.ceil(share * sum(r.n for r in counts))
+    for r in counts:
+        if before + r.n >= wanted:
+            inside = values.where(bin_of == r.bin).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            upto = inside.withColumn("upto", F.sum("n").over(Window.orderBy("value")))
+            return upto.where(F.col("upto") >= wanted - before).agg(F.min("value")).first()[0]
+        before += r.n
+    return None
+
+
+def flag_lowest(scored: DataFrame, raw: str, contamination: float = 0.05) -> DataFrame:
+    """Shift scores so 0 sits at the `contamination` quantile and flag rows below it.
+    `scored` is read three times and should be a stored table."""
+    offset = F.lit(lower_quantile(scored.select(raw), contamination)).cast("double")
+    return scored.withColumn("anomaly_score", F.col(raw) - offset).withColumn("is_anomaly", F.col("anomaly_score") < 0)

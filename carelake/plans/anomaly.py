@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from carelake.operators import isolation_forest as IF
 from carelake.operators.ranking import top_k
 
+COLUMNS = (
+    "payment_id", "payment_amount_usd", "payment_count", "payment_quarter", "is_foreign_recipient", "_loaded_at", "_source_file",
+)
 FEATURES = ("f_amount", "f_count", "f_quarter", "f_foreign")
 N_TREES = 100
 SAMPLE_SIZE = 256
@@ -42,7 +45,12 @@ def fit(payments: DataFrame, seed: int = 42):
 
 
 def score(spark: SparkSession, payments: DataFrame, nodes: DataFrame, sample_size: int) -> DataFrame:
-    scored = IF.score_rows(spark, payment_features(payments), FEATURES, nodes, sample_size)
+    """Payments with their `raw_score`."""
+    return IF.score_rows(spark, payment_features(payments), FEATURES, nodes, sample_size)
+
+
+def flag(scored: DataFrame) -> DataFrame:
+    """Stored scores, shifted, with the lowest of them flagged."""
     return IF.flag_lowest(scored, "raw_score", CONTAMINATION)
 
 

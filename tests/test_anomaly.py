@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from carelake.jobs import anomaly as J
 from carelake.operators import isolation_forest as IF
 
 FEATURES = ("a", "b")
@@ -39,6 +40,25 @@ def test_scores_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_lower_quantile_is_exact(spark):
+    values = [-0.5, -0.50001, -0.50002, -0.7, -0.2, -0.2, None, 0.0, -1.0, -0.50001]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    known = sorted(v for v in values if v is not None)
+    for share in (0.05, 0.2, 1 / 3, 0.5, 0.9, 1.0):
+        assert IF.lower_quantile(df, share) == min(v for v in known if sum(k <= v for k in known) >= share * len(known))
+    assert IF.lower_quantile(df.where("v IS NULL"), 0.05) is None
+
+
+def test_summary_and_top_agree_with_the_scores(spark, small):
+    scores = [r for r in J.anomaly_score_flag(spark, small).collect() if r.anomaly_score is not None]
+    summary = J.anomaly_summary(spark, small).first()
+    flagged = sum(r.is_anomaly for r in scores)
+    assert (summary.scored_rows, summary.flagged) == (len(scores), flagged) and 0 < flagged <= 0.05 * len(scores)
+    lowest = sorted(r.anomaly_score for r in scores)[:5]
+    top = J.top_anomalies(spark, small).orderBy("rank_no").collect()
+    assert [r.anomaly_score for r in top] == lowest and summary.min_score == lowest[0]
+
+
 def test_path_length_constants():
     c = IF.average_path_length(np.array([0.0, 1.0, 2.0, 256.0]))
     assert c[0] == 0 and c[1] == 0 and c[2] == 1
