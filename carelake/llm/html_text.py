@@ -2,7 +2,8 @@
 
 Pages of one site share menus, notices and other template parts.  Every block
 element gets a hash of its whole subtree (tags and text); Spark counts on how many
-pages of a host each hash occurs, and subtrees that recur on many of them are deleted.
+different pages of a host each hash occurs, and subtrees that recur on many of them are
+deleted.  Copies of a page count once, so its own text never passes for a template.
 Parts whose markup says what they are (navigation, adverts, forms, reader comments)
 go on every page, recurring or not.  What is left of the article is the text.
 """
@@ -163,9 +164,16 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def subtree_hashes(pages: pd.Series) -> pd.Series:
-    return pd.Series([sorted({h for h, _, _ in read_page(p or "").subtrees}) for p in pages], dtype=object)
+@F.pandas_udf(T.StructType().add("own", T.LongType()).add("subtrees", T.ArrayType(T.LongType())))
+def page_parts(pages: pd.Series) -> pd.DataFrame:
+    """Hash of the texts outside marked parts, which copies of a page share, and the
+    hashes of its subtrees."""
+    found = []
+    for html in pages:
+        page = read_page(html or "")
+        own = " ".join(" ".join(t for t, p in zip(page.texts, page.places) if p >= 0).split())
+        found.append((xxhash.xxh64_intdigest(own) >> 1, sorted({h for h, _, _ in page.subtrees})))
+    return pd.DataFrame(found, columns=["own", "subtrees"])
 
 
 @F.pandas_udf(T.StringType())
@@ -176,14 +184,17 @@ def text_without(pages: pd.Series, templates: pd.Series) -> pd.Series:
 
 def site_templates(pages: DataFrame, least_pages: int = 10, least_share: float = 0.3) -> DataFrame:
     """For each `host`, the hashes of subtrees on at least `least_pages` pages and
-    `least_share` of its pages.
+    `least_share` of its pages, where pages with the same text count as one.
 
     A page adds each subtree once, so a host has at most the mean number of subtrees
     on a page divided by `least_share`, however many pages it has."""
+    different = written(
+        pages.select("host", page_parts("html").alias("parts"))
+        .groupBy("host", "parts.own").agg(F.max("parts.subtrees").alias("subtrees")), "different-pages")
     counted = (
-        pages.select("host", F.explode(subtree_hashes("html")).alias("subtree"))
+        different.select("host", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "subtree").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_pages))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
     return (
         counted.join(sizes, "host").where(F.col("seen") >= least_share * F.col("pages"))
         .groupBy("host").agg(F.collect_list("subtree").alias("template")))

@@ -92,3 +92,17 @@ def test_page_text_without_site_template(spark, no_docs):
     assert found[100] == "Café 1\nOne two three\nSame words.\nGet the app today"
     assert (found[101], found[102], found[103]) == ("", "", "a < b\nc")
     assert html_text.extract_text(spark.createDataFrame(rows[:0], "page_id long, url string, html string")).count() == 0
+
+
+def texts(spark, pages):
+    """Text of each page of one site, by its number."""
+    rows = [(n, f"https://example.org/{n}", html) for n, html in enumerate(pages)]
+    return {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    copy = "<body><nav>{n}</nav><article><h1>Tides</h1><div><p>The sea rises twice a day.</p></div></article></body>"
+    plain = "<body><h1>Moon</h1><p>It pulls the water.</p></body>"
+    found = texts(spark, [copy.format(n=n) for n in range(15)] + [plain] * 15 + [f"<body><p>Other {n}</p></body>" for n in range(12)])
+    assert {found[n] for n in range(15)} == {"Tides\nThe sea rises twice a day."}
+    assert {found[n] for n in range(15, 30)} == {"Moon\nIt pulls the water."}
