@@ -5,7 +5,8 @@ element gets a hash of its whole subtree (tags and text); Spark counts on how ma
 different pages of a host each hash occurs, and subtrees that recur on many of them are
 deleted.  Copies of a page count once, so its own text never passes for a template.
 Parts whose markup says what they are (navigation, adverts, forms, reader comments)
-go on every page, recurring or not.  What is left of the article is the text.
+go on every page, recurring or not.  What is left of the article is the text, or all
+that is left where the article holds the smaller part of it.
 """
 
 from __future__ import annotations
@@ -41,12 +42,14 @@ CLOSES = [
 # Elements that never hold the page's own text.
 CHROME = frozenset(
     "head nav aside footer form button select noscript template iframe object svg canvas audio video dialog menu".split())
-# Words in class, id or role that mark such parts; the last three do so outside an article only.
+# Words in class, id or role that mark such parts, unless the part holds the page's article: layouts
+# have names like `no-sidebar` too.  PAGE_NAMES do so outside an article only.
 CHROME_NAMES = frozenset(
     "ad ads adsense advert advertisement banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs "
     "pagination sidebar widget related recommended cookie cookies consent notice newsletter subscribe signup popup "
     "modal share sharing social comment comments disqus replies footer".split())
 PAGE_NAMES = frozenset("header masthead topbar".split())
+# Words that mark an article as none of the page's own, and parts after its beginning whatever they hold.
 ARTICLE_CHROME = frozenset("ad ads advert advertisement sponsored promo related comment comments".split())
 
 # Parts of an article that count as template when they recur; its prose never does.
@@ -67,16 +70,20 @@ class Page:
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
 
 
-def _place(tag: str, attributes: str, outer: int) -> int:
-    """Where the texts of an element stand, given where the element itself does."""
+def _place(tag: str, attributes: str, outer: int, begun: bool) -> tuple[int, bool]:
+    """Where the texts of an element stand, given where the element itself does and
+    whether an article has begun before it; and whether its name marks it as no text
+    unless it holds an article or `main`."""
     if outer < 0 or tag in CHROME or (tag == "header" and outer < 2):
-        return -1
+        return -1, False
     names = {w for m in NAMES.finditer(attributes) for w in re.findall("[a-z]+", "".join(filter(None, m.groups())).lower())}
     if tag == "article":
-        return -1 if names & ARTICLE_CHROME else 2
+        return (-1 if names & ARTICLE_CHROME else 2), False
     if tag in ("html", "body", "main"):
-        return max(outer, int(tag == "main"))
-    return -1 if names & CHROME_NAMES or (outer < 2 and names & PAGE_NAMES) else outer
+        return max(outer, int(tag == "main")), False
+    if begun and names & ARTICLE_CHROME:
+        return -1, False
+    return outer, bool(names & CHROME_NAMES or (outer < 2 and names & PAGE_NAMES))
 
 
 def read_page(html: str) -> Page:
@@ -84,7 +91,9 @@ def read_page(html: str) -> Page:
     markup of ordinary depth."""
     page, line, at = Page(), 0, 0
     sums = [0]  # running hash over tags and texts
-    stack: list[tuple[str, int, int, int]] = []  # tag, place, first sum, first text
+    stack: list[tuple[str, int, int, int, int | None]] = []  # tag, place, first sum, first text, articles before a marked part
+    articles = 0  # articles and `main` elements so far
+    begun = False  # whether an article is among them
 
     def add(token: str) -> None:
         sums.append((sums[-1] * BASE + xxhash.xxh64_intdigest(token)) % PRIME)
@@ -92,8 +101,10 @@ def read_page(html: str) -> Page:
     def close(depth: int) -> None:
         nonlocal line
         while len(stack) > depth:
-            tag, place, first, text = stack.pop()
+            tag, _, first, text, before = stack.pop()
             line += tag in BLOCK
+            if before == articles:
+                page.places[text:] = [-1] * (len(page.texts) - text)
             outer = stack[-1][1] if stack else 0
             if tag in BLOCK - {"html", "body", "main", "article"} and text < len(page.texts) and (outer < 2 or tag in CONTAINERS):
                 page.subtrees.append(((sums[-1] - sums[first] * pow(BASE, len(sums) - 1 - first, PRIME)) % PRIME, text, len(page.texts)))
@@ -136,7 +147,10 @@ def read_page(html: str) -> Page:
             line += tag in BLOCK
             if tag in ("td", "th"):
                 say(" ")
-            stack.append((tag, _place(tag, attributes, stack[-1][1] if stack else 0), len(sums) - 1, len(page.texts)))
+            place, marked = _place(tag, attributes, stack[-1][1] if stack else 0, begun)
+            stack.append((tag, place, len(sums) - 1, len(page.texts), articles if marked else None))
+            articles += place >= 0 and tag in ("article", "main")
+            begun |= place >= 0 and tag == "article"
             add(f"<{tag}")
     if at < len(html):
         say(html[at:])
@@ -145,16 +159,22 @@ def read_page(html: str) -> Page:
 
 
 def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
-    """The article's lines (else those of `main`, else of the page) outside the
-    subtrees whose hash is in `template`.  White space in a line becomes one space."""
+    """The page's lines outside the subtrees whose hash is in `template`: those of
+    `main` if it has any, and of these the article's alone if they are most of the
+    text.  White space in a line becomes one space."""
     places = page.places.copy()
     for subtree, start, end in page.subtrees:
         if subtree in template:
             places[start:end] = [-1] * (end - start)
-    best = max((p for p, t in zip(places, page.texts) if not t.isspace()), default=0)
+    sizes = [0, 0, 0, 0]  # characters by place, the last for -1
+    for text, place in zip(page.texts, places):
+        sizes[place] += len(text.strip())
+    least = int(sizes[1] > 0)
+    if sizes[2] > sum(sizes[least:2]):
+        least = 2
     lines: dict[int, list[str]] = {}
     for text, line, place in zip(page.texts, page.lines, places):
-        if place == best >= 0:
+        if place >= least:
             lines.setdefault(line, []).append(text)
     return "\n".join(filter(None, (" ".join("".join(own).split()) for own in lines.values())))
 

@@ -106,3 +106,16 @@ def test_copies_of_a_page_keep_their_text(spark):
     found = texts(spark, [copy.format(n=n) for n in range(15)] + [plain] * 15 + [f"<body><p>Other {n}</p></body>" for n in range(12)])
     assert {found[n] for n in range(15)} == {"Tides\nThe sea rises twice a day."}
     assert {found[n] for n in range(15, 30)} == {"Moon\nIt pulls the water."}
+
+
+def test_names_of_layouts_and_short_articles_keep_the_story():
+    def text(body):
+        return html_text.main_text(html_text.read_page(f"<body>{body}</body>"))
+
+    story = "<p>The harbour froze over in the night.</p>"
+    want = "The harbour froze over in the night."
+    assert text(f'<div class="content-sidebar-wrap"><main><article>{story}</article></main><div class="sidebar">Links</div></div>') == want
+    assert text(f'<div class="no-sidebar"><article>{story}</article></div><div class="widget">Links</div>') == want
+    assert text(f'<article>{story}</article><div class="related"><article>Next</article></div>') == want
+    assert text(f"<div>{story}</div><article>Read on</article>") == f"{want}\nRead on"
+    assert text(f"<article>{story}</article><div>Imprint</div>") == want
