@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -54,6 +55,10 @@ ARTICLE_CHROME = frozenset("ad ads advert advertisement sponsored promo related
 
 # Parts of an article that count as template when they recur; its prose never does.
 CONTAINERS = frozenset("div section aside header details figure".split())
+# Elements that hold a box or menu; others are single lines, which pages also share by chance.
+BOXES = CONTAINERS | frozenset("ul ol dl table".split())
+# A box of more characters than this that is most of a page's text may be a story published often.
+LONG = 500
 
 PRIME, BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E6
 
@@ -62,12 +67,13 @@ PRIME, BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E6
 class Page:
     """Texts of a page with their line, and where they stand: 2 in an article, 1 in
     `main`, 0 elsewhere, -1 in a part that is no text.  `subtrees` has the hash and
-    the range of texts of each element that may belong to a template."""
+    the range of texts of each element that may belong to a template, and whether it
+    is a box."""
 
     texts: list[str] = field(default_factory=list)
     lines: list[int] = field(default_factory=list)
     places: list[int] = field(default_factory=list)
-    subtrees: list[tuple[int, int, int]] = field(default_factory=list)
+    subtrees: list[tuple[int, int, int, bool]] = field(default_factory=list)
 
 
 def _place(tag: str, attributes: str, outer: int, begun: bool) -> tuple[int, bool]:
@@ -107,7 +113,7 @@ def read_page(html: str) -> Page:
                 page.places[text:] = [-1] * (len(page.texts) - text)
             outer = stack[-1][1] if stack else 0
             if tag in BLOCK - {"html", "body", "main", "article"} and text < len(page.texts) and (outer < 2 or tag in CONTAINERS):
-                page.subtrees.append(((sums[-1] - sums[first] * pow(BASE, len(sums) - 1 - first, PRIME)) % PRIME, text, len(page.texts)))
+                page.subtrees.append(((sums[-1] - sums[first] * pow(BASE, len(sums) - 1 - first, PRIME)) % PRIME, text, len(page.texts), tag in BOXES))
 
     def say(text: str) -> None:
         if text and not text.isspace():
@@ -163,7 +169,7 @@ def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
     `main` if it has any, and of these the article's alone if they are most of the
     text.  White space in a line becomes one space."""
     places = page.places.copy()
-    for subtree, start, end in page.subtrees:
+    for subtree, start, end, _ in page.subtrees:
         if subtree in template:
             places[start:end] = [-1] * (end - start)
     sizes = [0, 0, 0, 0]  # characters by place, the last for -1
@@ -187,12 +193,17 @@ def host_of(url: Column) -> Column:
 @F.pandas_udf(T.StructType().add("own", T.LongType()).add("subtrees", T.ArrayType(T.LongType())))
 def page_parts(pages: pd.Series) -> pd.DataFrame:
     """Hash of the texts outside marked parts, which copies of a page share, and the
-    hashes of its subtrees."""
+    hashes of the subtrees that hold such texts, negative for those that are no box."""
     found = []
     for html in pages:
         page = read_page(html or "")
         own = " ".join(" ".join(t for t, p in zip(page.texts, page.places) if p >= 0).split())
-        found.append((xxhash.xxh64_intdigest(own) >> 1, sorted({h for h, _, _ in page.subtrees})))
+        upto = [0, *accumulate(len(t.strip()) if p >= 0 else 0 for t, p in zip(page.texts, page.places))]
+        boxes: dict[int, bool] = {}
+        for subtree, start, end, box in page.subtrees:
+            if size := upto[end] - upto[start]:
+                boxes[subtree] = box and (size <= LONG or 2 * size <= upto[-1])
+        found.append((xxhash.xxh64_intdigest(own) >> 1, sorted(h if box else -h for h, box in boxes.items())))
     return pd.DataFrame(found, columns=["own", "subtrees"])
 
 
@@ -202,22 +213,21 @@ def text_without(pages: pd.Series, templates: pd.Series) -> pd.Series:
     return pd.Series([main_text(read_page(p or ""), t) for p, t in zip(pages, sets)], dtype=object)
 
 
-def site_templates(pages: DataFrame, least_pages: int = 10, least_share: float = 0.3) -> DataFrame:
-    """For each `host`, the hashes of subtrees on at least `least_pages` pages and
-    `least_share` of its pages, where pages with the same text count as one.
+def site_templates(parts: DataFrame, least_pages: int = 10, box_share: float = 0.01, line_share: float = 0.3) -> DataFrame:
+    """`host` and `subtree` of the parts that a site repeats, from `host`, `own` and
+    `subtrees` of its pages.
 
-    A page adds each subtree once, so a host has at most the mean number of subtrees
-    on a page divided by `least_share`, however many pages it has."""
-    different = written(
-        pages.select("host", page_parts("html").alias("parts"))
-        .groupBy("host", "parts.own").agg(F.max("parts.subtrees").alias("subtrees")), "different-pages")
+    They are on at least `least_pages` pages, where pages with the same text count as
+    one.  A box must be on `box_share` of the host's pages, so that those of a single
+    section count; a line, or a long box that is most of a page, on `line_share`."""
+    different = parts.groupBy("host", "own").agg(F.max("subtrees").alias("subtrees"))
     counted = (
-        different.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_pages))
+        different.select("host", F.explode("subtrees").alias("part"))
+        .groupBy("host", F.abs("part").alias("subtree")).agg(F.count("*").alias("seen"), F.count_if(F.col("part") > 0).alias("boxes"))
+        .where(F.col("seen") >= least_pages))
     sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
-    return (
-        counted.join(sizes, "host").where(F.col("seen") >= least_share * F.col("pages"))
-        .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    as_box = (F.col("boxes") >= least_pages) & (F.col("boxes") >= box_share * F.col("pages"))
+    return counted.join(sizes, "host").where(as_box | (F.col("seen") >= line_share * F.col("pages"))).select("host", "subtree")
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", **limits) -> DataFrame:
@@ -225,8 +235,15 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
 
     A null or empty page has an empty text; pages without a URL or host form a site
     of their own; repeated rows each give a row; an empty table gives none.  `limits`
-    as in `site_templates`."""
-    rows = pages.select(F.col(f"`{key}`").alias("id"), F.col(f"`{url}`").alias("url"), F.col(f"`{html}`").alias("html"), host_of(F.col(f"`{url}`")).alias("host"))
-    templates = written(site_templates(rows, **limits), "templates")
-    return rows.join(templates, "host", "left").select(
+    as in `site_templates`.  A page gets only those template parts that it holds
+    itself, however many its site has."""
+    rows = pages.select(
+        F.col(f"`{key}`").alias("id"), F.col(f"`{url}`").alias("url"), F.col(f"`{html}`").alias("html"),
+        host_of(F.col(f"`{url}`")).alias("host"), F.xxhash64(F.col(f"`{html}`")).alias("content"))
+    parts = written(rows.select("host", "content", page_parts("html").alias("parts")).select("host", "content", "parts.*"), "page-parts")
+    templates = written(site_templates(parts, **limits), "templates")
+    held = written(
+        parts.select("host", "content", F.explode("subtrees").alias("part")).withColumn("subtree", F.abs("part"))
+        .join(templates, ["host", "subtree"]).groupBy("host", "content").agg(F.collect_set("subtree").alias("template")), "page-templates")
+    return rows.join(held, ["host", "content"], "left").select(
         F.col("id").alias(key), F.col("url").alias(url), text_without("html", "template").alias("text"))

@@ -119,3 +119,9 @@ def test_names_of_layouts_and_short_articles_keep_the_story():
     assert text(f'<article>{story}</article><div class="related"><article>Next</article></div>') == want
     assert text(f"<div>{story}</div><article>Read on</article>") == f"{want}\nRead on"
     assert text(f"<article>{story}</article><div>Imprint</div>") == want
+
+
+def test_boxes_of_one_section_are_template(spark):
+    box = "<div><b>Harbour desk</b><ul><li>Ships</li><li>Tides</li></ul></div>"
+    found = texts(spark, [f"<body>{box if n % 10 == 0 else ''}<p>Report {n}</p>{'<p>No news.</p>' if n % 10 == 1 else ''}</body>" for n in range(200)])
+    assert found == {n: f"Report {n}" + ("\nNo news." if n % 10 == 1 else "") for n in range(200)}
