@@ -84,27 +84,37 @@ BASE_FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 ANY_FAILED = f"{BASE_FAILED} or 10 * n_symbols > word_chars or 10 * n_dup_lines > 3 * n_lines"
 
 
+MOST_STRENGTH = 100.0
+
+
 def host_rates(measured: DataFrame) -> DataFrame:
     """Documents, failures, shrunk `failure_rate` and the `common_rate` for each `host`.
 
     The prior's mean is the mean rate of all hosts; its strength follows from their
     variance beyond what chance gives (method of moments).  One row of sums comes
-    back from the cluster.  If rates vary no more than by chance, all get the mean."""
+    back from the cluster.  The prior weighs at most as much as MOST_STRENGTH documents:
+    many hosts of one document hide how much rates vary, and a large host must still
+    be judged by its own."""
     hosts = measured.groupBy("host").agg(F.count("*").alias("documents"), F.count_if(F.expr(ANY_FAILED)).alias("failures"))
     rate = F.col("failures") / F.col("documents")
     mean, variance, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))).first()
     chance = (mean or 0.0) * (1 - (mean or 0.0))
     spread = (variance or 0.0) - chance * (noise or 0.0)
-    strength = max(chance / spread - 1, 1.0) if spread > 1e-9 else 1e9
+    strength = min(max(chance / spread - 1, 1.0), MOST_STRENGTH) if spread > 1e-9 else MOST_STRENGTH
     shrunk = (F.col("failures") + F.lit((mean or 0.0) * strength)) / (F.col("documents") + F.lit(strength))
     return hosts.withColumns({"failure_rate": shrunk, "common_rate": F.lit(mean or 0.0)})
 
 
 def rejected_hosts(measured: DataFrame, limit: float = 0.5) -> DataFrame:
-    """Hosts whose shrunk failure rate is over `limit` and over twice the common rate:
-    a host goes for being worse than others, not because the whole corpus is poor."""
+    """Hosts whose shrunk failure rate is over `limit` and well over the common rate: a
+    host goes for being worse than others, not because the whole corpus is poor.
+
+    Well over is twice the common rate or halfway from it to 1, whichever is less, so
+    that a host can be rejected however poor the others are."""
+    common = F.col("common_rate")
+    worse = F.least(2 * common, (1 + common) / 2, F.lit(0.999))
     rates = host_rates(measured).where(F.col("host").isNotNull())
-    return written(rates.where(F.col("failure_rate") > F.greatest(F.lit(limit), 2 * F.col("common_rate"))).select("host"), "hosts")
+    return written(rates.where(F.col("failure_rate") > F.greatest(F.lit(limit), worse)).select("host"), "hosts")
 
 
 def judge_documents(docs: DataFrame, limit: float = 0.5, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:

@@ -58,6 +58,14 @@ def test_a_host_worse_than_others_is_rejected(spark):
     assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == kept
 
 
+def test_a_spam_host_is_rejected_among_poor_ones(spark):
+    good = " ".join(f"w{i}" for i in range(80))
+    rows = [(i, "short" if i % 5 else good, f"h{i}") for i in range(500)] + [(1000 + i, f"{good} {'$' * 60}", "spam") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality_rules.judge_documents(docs).where("kept").collect()} == set(range(0, 500, 5))
+    assert quality_rules.keep_good_documents(docs.where("source = 'spam'")).count() == 0
+
+
 def test_license_expressions():
     allowed = license_scan.OPEN.__contains__
     for expression, want in {
