@@ -29,6 +29,15 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
+    "gnu general public license v2": "gpl-2",
+    "gnu general public license v3": "gpl-3",
+    "version 2 of the gnu general public license": "gpl-2",
+    "version 3 of the gnu general public license": "gpl-3",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation version 3": "gpl-3",
+    "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "redistribution and use in source and binary forms": "bsd",
@@ -135,6 +144,8 @@ def scan(text: str) -> dict:
             permitted, names = evaluate(order, OPEN.__contains__)
             verdicts.append(permitted)
             noticed |= names
+    if noticed & {"gpl-2", "gpl-3"}:
+        noticed.discard("gpl")  # the name alone says less
     return {
         "n_words": len(words), "n_places": len(places),
         "first_word": min(places, default=None), "last_word": max(places, default=None),

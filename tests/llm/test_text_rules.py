@@ -77,6 +77,14 @@ def test_license_expressions():
     assert [license_scan.postfix(e) for e in ("", "OR MIT", "MIT OR", "(MIT", "()")] == [None] * 5
 
 
+def test_gpl_notices():
+    notice = "the GNU General Public License as published by\n# the Free Software Foundation, either version {} of the License, or"
+    for text, want in {notice.format(3): "gpl-3", notice.format(2): "gpl-2", "See the GNU General Public License.": "gpl",
+                       "GNU General Public License, version 3": "gpl-3", "GNU Lesser General Public License": "lgpl"}.items():
+        found = license_scan.scan(text)
+        assert (found["labels"], found["score"]) == ([want], 0.8), text
+
+
 def test_license_scan(spark, odd_docs, no_docs):
     found = license_scan.scan("Used UNDER the MIT-License; under the mit license.\nSPDX-License-Identifier: GPL-3.0-or-later OR CC-BY-4.0")
     assert (found["n_places"], found["first_word"], found["last_word"]) == (2, 1, 5)
