@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # 3-grams are counted in this many bins.
 BINS = 1 << 12
 
+# Mean log-likelihood of 3-grams drawn by chance from all bins.  Text in a learned language, or in several, lies above.
+CHANCE = -float(np.log(BINS))
+
 # Overlapping 3-grams repeat each letter three times and count a third each.
 WEIGHT = 1 / 3
 
@@ -57,6 +60,10 @@ class LanguageModel:
                 break
         return shares, (counts * np.log(shares @ grams)).sum(1)
 
+    def fit(self, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Mean log-likelihood of the 3-grams of each text, given its shares of all languages."""
+        return (counts * np.log(shares @ self.grams)).sum(1) / np.maximum(counts.sum(1), 1e-9)
+
     def mixture(self, counts: np.ndarray, penalty: float) -> np.ndarray:
         """Shares of all languages in each text, zero outside the chosen set.
 
@@ -121,26 +128,29 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
 
 def language_shares(model: LanguageModel, penalty: float = 3.0):
     """Column function that gives the `main` language of a text, its `share`, and the
-    chosen `languages` with their `shares`, largest first.
+    chosen `languages` with their `shares`, largest first.  `fit` is the mean
+    log-likelihood of its 3-grams under this mixture.
 
     A text that is null or has no letter, and any text if no language was learned,
-    has main language `und`, share 0 and no languages."""
+    has main language `und`, share 0, no languages and no fit."""
 
-    @F.pandas_udf("main string, share double, languages array<string>, shares array<double>")
+    @F.pandas_udf("main string, share double, languages array<string>, shares array<double>, fit double")
     def run(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for part in _batches([t or "" for t in texts]):
             readable = [any(map(str.isalpha, t)) and bool(model.languages) for t in part]
-            mixed = iter(model.mixture(gram_counts([t for t, r in zip(part, readable) if r]), penalty) if any(readable) else ())
+            counts = gram_counts([t for t, r in zip(part, readable) if r])
+            mixtures = model.mixture(counts, penalty) if any(readable) else counts
+            mixed = iter(zip(mixtures, model.fit(counts, mixtures) if any(readable) else ()))
             for r in readable:
                 if not r:
-                    rows.append(("und", 0.0, [], []))
+                    rows.append(("und", 0.0, [], [], None))
                     continue
-                shares = next(mixed)
+                shares, fit = next(mixed)
                 order = [i for i in np.argsort(-shares, kind="stable") if shares[i] > 0]
                 names, values = [model.languages[i] for i in order], [min(1.0, float(shares[i])) for i in order]
-                rows.append((names[0], values[0], names, values))
-        return pd.DataFrame(rows, columns=["main", "share", "languages", "shares"])
+                rows.append((names[0], values[0], names, values, float(fit)))
+        return pd.DataFrame(rows, columns=["main", "share", "languages", "shares", "fit"]).astype({"fit": float})
 
     return run
 

@@ -23,15 +23,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents of which one language covers at least half; learned from `lang`.
-    Without any labelled text there is nothing to judge by, and all stay."""
+    """Documents in one or more of the languages learned from `lang`: those whose
+    letters the best mixture of languages explains better than chance.  Without any
+    labelled text there is nothing to judge by, and all stay."""
     model = language_mix.learn_languages(docs)
     if not model.languages:
         return docs
     shares = language_mix.language_shares(model)
     found = free_name(docs.columns, "language")
     named = docs.withColumn(found, shares(F.col("text")))
-    return named.where(F.col(f"{found}.share") >= 0.5).select(*(f"`{c}`" for c in docs.columns))
+    return named.where(F.col(f"{found}.fit") > language_mix.CHANCE).select(*(f"`{c}`" for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
