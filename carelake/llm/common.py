@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.session import run_folder
@@ -31,6 +34,19 @@ def free_name(columns: Iterable[str], wanted: str) -> str:
     return wanted
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], chars: int) -> Iterator[tuple[int, pa.Array, list[str | None]]]:
+    """Batches of keys and texts as blocks of about `chars` characters: a number that no
+    other block of the table has, the keys and the texts.  A longer text is a block of its own."""
+    block = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        filled = np.cumsum([len(t or "") for t in texts]) // chars
+        ends = [*(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)] if texts else []
+        for start, end in zip([0, *ends], ends):
+            yield block, batch.column(0).slice(start, end - start), texts[start:end]
+            block += 1
+
+
 class Memo(dict):
     """Results of a pure function of one short string, for texts whose words recur.
 

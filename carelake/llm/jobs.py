@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, html_text, language_mix, license_scan, mixing, quality_rules, simhash, topk_search, unigram_counts
+from carelake.llm import bpe, html_text, language_mix, license_scan, mixing, phrase_index, quality_rules, simhash, token_alignment, topk_search, unigram_counts
 from carelake.llm.common import table
 
 
@@ -84,3 +84,22 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page and its number of characters."""
     found = html_text.extract_text(table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_with_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in a passage of 10 benchmark words or more, and
+    the benchmark items found."""
+    index = phrase_index.index_texts(table(spark, root, "documents"))
+    return phrase_index.find_passages(index, table(spark, root, "benchmark"), window=10).select(
+        F.col("key").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under two tokenizers, aligned by their bytes: counts, how
+    common its links are in the whole corpus, and a digest of its groups."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.align_tokenizers(
+        table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), groups=digest,
+    ).withColumnRenamed("groups", "groups_sha256")
