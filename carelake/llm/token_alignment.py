@@ -13,34 +13,47 @@ counts are shuffled by id pair, and only those a block of texts needs return to
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelake.llm.bpe import BytePairCodec
-from carelake.llm.common import Memo, text_blocks, written
+from carelake.llm.bpe import SPLIT_PATTERN, BytePairCodec, byte_alphabet
+from carelake.llm.common import text_blocks, written
 
 # Characters of text merged at once, and tokens after which a long text gets another lane.
-BLOCK_CHARS = 4_000_000
-LANE_TOKENS = 4096
+BLOCK_CHARS = 2_000_000
+LANE_TOKENS = 2048
+
+# Characters of units whose pieces are remembered.
+UNIT_CHARS = 8_000_000
 
 # No piece holds a line break, or a space after another character, so merges stay inside these.
 UNIT = re.compile(r"\n[^ \n]*| +[^ \n]*")
 
+LONG_SPACE = re.compile(r"\s{2000}")
+
 
 class TokenPair:
     """Both tokenizers, with the byte length of every token."""
 
     def __init__(self, vocabulary: str, pieces: bytes):
-        self.byte_level = BytePairCodec(vocabulary)
-        self.byte_level.cut = None  # strings of special tokens are plain text here
+        model, letters = json.loads(vocabulary)["model"], byte_alphabet()
+        ranks = {bytes(map(letters.get, token)): i for token, i in model["vocab"].items() if letters.keys() >= set(token)}
+        made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if made != sorted(made):
+            raise ValueError("ids that don't follow the order of merges are not supported")
+        self.vocabulary = vocabulary
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         if any("\n" in name or "▁" in name.lstrip("▁") for name in names):
@@ -48,22 +61,45 @@ class TokenPair:
         self.piece_bytes = [
             bytes([int(name[3:-1], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(names)]
-        self.sizes = np.array(self.byte_level.size), np.array(list(map(len, self.piece_bytes)))
-        self.units = Memo(self._unit)
-
-    def _unit(self, unit: str) -> bytes | None:
-        """Packed piece ids of one unit; None if they don't give its bytes back."""
-        ids = self.pieces.encode(f"\n{unit}")[2:]  # without the space put first and the line break
-        exact = b"".join(map(self.piece_bytes.__getitem__, ids)) == unit.encode()
-        return np.array(ids, "<u4").tobytes() if exact else None
+        size_of = {i: len(token) for token, i in ranks.items()}
+        self.sizes = np.array([size_of.get(i, 0) for i in range(max(size_of) + 1)]), np.array(list(map(len, self.piece_bytes)))
+        self.units: dict[str, bytes | None] = {}
+        self.unit_chars = 0
+
+    @cached_property
+    def careful(self) -> BytePairCodec:
+        """An encoder with the same results that no run of white space is too long for."""
+        codec = BytePairCodec(self.vocabulary)
+        codec.cut = None  # strings of special tokens are plain text here
+        return codec
+
+    def _byte_level(self, text: str) -> bytes:
+        if LONG_SPACE.search(text):
+            return self.careful.encode(text)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+    def _learn(self, units: list[str]) -> None:
+        """Store the packed piece ids of units; None for those they don't give back."""
+        texts = [f"\n{unit}" for unit in units]
+        for unit, ids in zip(units, self.pieces.encode(texts, num_threads=1)):
+            del ids[:2]  # the space put first and the line break
+            exact = b"".join(map(self.piece_bytes.__getitem__, ids)) == unit.encode()
+            self.units[unit] = array("I", ids).tobytes() if exact else None
+            self.unit_chars += len(unit)
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
         """Packed ids of a text under both tokenizers, a space put before it; none
         for an empty text or one that the pieces cannot give back."""
         if not text:
             return b"", b""
-        units = list(map(self.units.__getitem__, UNIT.findall(f" {text}")))
-        return (b"", b"") if None in units else (self.byte_level.encode(f" {text}"), b"".join(units))
+        if self.unit_chars > UNIT_CHARS:
+            self.units.clear()
+            self.unit_chars = 0
+        units = UNIT.findall(f" {text}")
+        if new := [unit for unit in set(units) if unit not in self.units]:
+            self._learn(new)
+        coded = list(map(self.units.__getitem__, units))
+        return (b"", b"") if None in coded else (self._byte_level(f" {text}"), b"".join(coded))
 
 
 @lru_cache(maxsize=1)

@@ -56,7 +56,7 @@ def test_alignment_equals_a_plain_merge(spark, vocabulary, pieces, monkeypatch):
     draw = random.Random(3)
     parts = ["hello", " ", "  ", "\n", "\n\n ", "Übergrößen", "日本語", "the ", "ing", "<|endoftext|>", "<s>", "don't", "\t", "1234", "🙂", "\0", "\r\n", " "]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(60)]
-    rows = list(enumerate(texts + [None, "", " ", "\n", "a▁b", texts[0], texts[0]]))
+    rows = list(enumerate(texts + [None, "", " ", "\n", "a▁b", texts[0], texts[0], "a" + " " * 2500 + "b"]))
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as block", "2 as pairs", "3 as key").repartition(3)
     found = token_alignment.align_tokenizers(docs, vocabulary, pieces)
     columns = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum")
