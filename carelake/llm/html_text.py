@@ -12,6 +12,8 @@ that is left where the article holds the smaller part of it.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 from carelake.llm.common import written
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:"[^"<]*+"|'[^'<]*+'|[^<>])*+)>|<[!?/][^>]*>""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+)>|<[!?/][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,30 +37,31 @@ BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody "
     "tfoot thead tr ul".split())
-# An opening tag ends an open element of its group, unless one of the third lies between.
+# An opening tag ends the open elements of its group, up to one of the third.
 CLOSES = [
+    (BLOCK - {"html"}, {"head"}, set()), ({"a"}, {"a"}, {"table"}),
     (BLOCK - {"html", "body"}, {"p"}, {"table", "button"}), ({"li"}, {"li"}, {"ul", "ol", "menu"}),
     ({"dt", "dd"}, {"dt", "dd"}, {"dl"}), ({"tr"}, {"tr"}, {"table"}), ({"td", "th"}, {"td", "th"}, {"tr", "table"})]
 
 # Elements that never hold the page's own text.
-CHROME = frozenset(
-    "head nav aside footer form button select noscript template iframe object svg canvas audio video dialog menu".split())
-# Words in class, id or role that mark such parts, unless the part holds the page's article: layouts
-# have names like `no-sidebar` too.  PAGE_NAMES do so outside an article only.
-CHROME_NAMES = frozenset(
-    "ad ads adsense advert advertisement banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs "
-    "pagination sidebar widget related recommended cookie cookies consent notice newsletter subscribe signup popup "
-    "modal share sharing social comment comments disqus replies footer".split())
+CHROME = frozenset("head button select noscript template iframe object svg canvas audio video".split())
+# Elements that rarely do: some sites put whole pages into them.
+LAYOUT = frozenset("nav aside footer form dialog menu".split())
+# Names (class, id or role) that mark such parts.  A name counts if it has one of these words and
+# no others but FILLER: `site-footer` does, `share-price` and `has-sidebar` don't.
+LAYOUT_NAMES = frozenset(
+    "banner nav navbar navigation menu breadcrumb breadcrumbs pagination sidebar widget recommended cookie cookies consent "
+    "notice newsletter subscribe signup popup modal share sharing social footer contentinfo complementary".split())
+FILLER = frozenset("site page main top bottom left right global box bar block list links section area buttons posts articles".split())
+# Outside an article only.
 PAGE_NAMES = frozenset("header masthead topbar".split())
-# Words that mark an article as none of the page's own, and parts after its beginning whatever they hold.
-ARTICLE_CHROME = frozenset("ad ads advert advertisement sponsored promo related comment comments".split())
+# Names of what is none of the page's own text, however much it holds.
+FOREIGN_NAMES = frozenset("ad ads adsense advert advertisement sponsored promo related comment comments disqus replies".split())
 
 # Parts of an article that count as template when they recur; its prose never does.
 CONTAINERS = frozenset("div section aside header details figure".split())
 # Elements that hold a box or menu; others are single lines, which pages also share by chance.
 BOXES = CONTAINERS | frozenset("ul ol dl table".split())
-# A box of more characters than this that is most of a page's text may be a story published often.
-LONG = 500
 
 PRIME, BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E6
 
@@ -66,40 +69,53 @@ PRIME, BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E6
 @dataclass
 class Page:
     """Texts of a page with their line, and where they stand: 2 in an article, 1 in
-    `main`, 0 elsewhere, -1 in a part that is no text.  `subtrees` has the hash and
-    the range of texts of each element that may belong to a template, and whether it
-    is a box."""
+    `main`, 0 elsewhere, -1 in a part that is no text; `prose` is 0 in links, 2 in
+    paragraphs and 1 elsewhere.  `subtrees` has the hash and the range of texts of each
+    element that may belong to a template, and whether it is a box."""
 
     texts: list[str] = field(default_factory=list)
     lines: list[int] = field(default_factory=list)
     places: list[int] = field(default_factory=list)
+    prose: list[int] = field(default_factory=list)
     subtrees: list[tuple[int, int, int, bool]] = field(default_factory=list)
 
+    def sums(self, least: int) -> list[int]:
+        """Characters of visible text with `prose` of at least `least`, before each text."""
+        own = (len(t.strip()) if p >= 0 and k >= least else 0 for t, p, k in zip(self.texts, self.places, self.prose))
+        return [0, *accumulate(own)]
 
-def _place(tag: str, attributes: str, outer: int, begun: bool) -> tuple[int, bool]:
-    """Where the texts of an element stand, given where the element itself does and
-    whether an article has begun before it; and whether its name marks it as no text
-    unless it holds an article or `main`."""
-    if outer < 0 or tag in CHROME or (tag == "header" and outer < 2):
-        return -1, False
-    names = {w for m in NAMES.finditer(attributes) for w in re.findall("[a-z]+", "".join(filter(None, m.groups())).lower())}
-    if tag == "article":
-        return (-1 if names & ARTICLE_CHROME else 2), False
-    if tag in ("html", "body", "main"):
-        return max(outer, int(tag == "main")), False
-    if begun and names & ARTICLE_CHROME:
-        return -1, False
-    return outer, bool(names & CHROME_NAMES or (outer < 2 and names & PAGE_NAMES))
+
+def covered(ranges: Iterable[tuple[int, int]], size: int) -> list[bool]:
+    """Which of `size` places lie in a range; ranges may nest to any depth."""
+    steps = [0] * (size + 1)
+    for start, end in ranges:
+        steps[start] += 1
+        steps[end] -= 1
+    return [depth > 0 for depth in accumulate(steps[:size])]
+
+
+def marks(attributes: str) -> frozenset[str]:
+    """The words of those class, id and role names that hold nothing but known words."""
+    found = set()
+    for match in NAMES.finditer(attributes):
+        for name in "".join(filter(None, match.groups())).lower().split():
+            words = set(re.findall("[^\\W\\d_]+", name))
+            if words <= LAYOUT_NAMES | PAGE_NAMES | FOREIGN_NAMES | FILLER:
+                found |= words - FILLER
+    return frozenset(found)
 
 
 def read_page(html: str) -> Page:
-    """Parse a page, however broken its markup; time is linear in its length for
-    markup of ordinary depth."""
+    """Parse a page, however broken its markup, in time linear in its length.
+
+    A part marked by its tag or name is no text, unless it holds an article or `main`.  Of
+    pages that have neither, no part is dropped for its layout that holds most of the prose."""
     page, line, at = Page(), 0, 0
     sums = [0]  # running hash over tags and texts
-    stack: list[tuple[str, int, int, int, int | None]] = []  # tag, place, first sum, first text, articles before a marked part
+    stack: list[tuple[str, int, int, int, int | None, bool]] = []  # tag, place, first sum, first text, articles before a marked part, foreign
+    depths: dict[str, list[int]] = defaultdict(lambda: [-1])  # where each tag is open
+    dropped: list[tuple[int, int, bool]] = []
     articles = 0  # articles and `main` elements so far
-    begun = False  # whether an article is among them
 
     def add(token: str) -> None:
         sums.append((sums[-1] * BASE + xxhash.xxh64_intdigest(token)) % PRIME)
@@ -107,10 +123,11 @@ def read_page(html: str) -> Page:
     def close(depth: int) -> None:
         nonlocal line
         while len(stack) > depth:
-            tag, _, first, text, before = stack.pop()
+            tag, _, first, text, before, foreign = stack.pop()
+            depths[tag].pop()
             line += tag in BLOCK
             if before == articles:
-                page.places[text:] = [-1] * (len(page.texts) - text)
+                dropped.append((text, len(page.texts), foreign))
             outer = stack[-1][1] if stack else 0
             if tag in BLOCK - {"html", "body", "main", "article"} and text < len(page.texts) and (outer < 2 or tag in CONTAINERS):
                 page.subtrees.append(((sums[-1] - sums[first] * pow(BASE, len(sums) - 1 - first, PRIME)) % PRIME, text, len(page.texts), tag in BOXES))
@@ -121,6 +138,7 @@ def read_page(html: str) -> Page:
         page.texts.append(unescape(text) if "&" in text else text)
         page.lines.append(line)
         page.places.append(stack[-1][1] if stack else 0)
+        page.prose.append(0 if len(depths["a"]) > 1 else 1 + (len(depths["p"]) > 1))
 
     while match := TOKEN.search(html, at):
         if match.start() > at:
@@ -131,17 +149,14 @@ def read_page(html: str) -> Page:
             continue
         tag = tag.lower()
         if end:
-            depth = next((d for d in range(len(stack) - 1, -1, -1) if stack[d][0] == tag), None)
-            if depth is not None:
-                close(depth)
+            if depths[tag][-1] >= 0:
+                close(depths[tag][-1])
             continue
         for opening, closed, walls in CLOSES:
             if tag in opening:
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] in closed:
-                        close(depth)
-                    if depth >= len(stack) or stack[depth][0] in walls:
-                        break
+                wall = max((depths[t][-1] for t in walls), default=-1)
+                while (depth := max(depths[t][-1] for t in closed)) > wall:
+                    close(depth)
         if tag in RAW:
             stop = re.compile(f"</{tag}", re.I).search(html, at)
             at = stop.start() if stop else len(html)
@@ -153,14 +168,28 @@ def read_page(html: str) -> Page:
             line += tag in BLOCK
             if tag in ("td", "th"):
                 say(" ")
-            place, marked = _place(tag, attributes, stack[-1][1] if stack else 0, begun)
-            stack.append((tag, place, len(sums) - 1, len(page.texts), articles if marked else None))
+            outer, names = stack[-1][1] if stack else 0, marks(attributes) if attributes else frozenset()
+            foreign = bool(names & FOREIGN_NAMES)
+            if outer < 0 or tag in CHROME or (tag == "article" and foreign):
+                place, marked = -1, False
+            elif tag in ("html", "body", "main", "article"):
+                place, marked = max(outer, {"article": 2, "main": 1}.get(tag, 0)), False
+            else:
+                place = outer
+                marked = foreign or tag in LAYOUT or bool(names & LAYOUT_NAMES) or (outer < 2 and (tag == "header" or bool(names & PAGE_NAMES)))
+                if foreign and articles and outer < 2:
+                    place, marked = -1, False  # after the article, with the articles it lists
+            depths[tag].append(len(stack))
+            stack.append((tag, place, len(sums) - 1, len(page.texts), articles if marked else None, foreign))
             articles += place >= 0 and tag in ("article", "main")
-            begun |= place >= 0 and tag == "article"
             add(f"<{tag}")
     if at < len(html):
         say(html[at:])
     close(0)
+
+    prose = page.sums(1)
+    parts = [(start, end) for start, end, foreign in dropped if foreign or articles or 2 * (prose[end] - prose[start]) <= prose[-1]]
+    page.places = [-1 if out else place for out, place in zip(covered(parts, len(page.texts)), page.places)]
     return page
 
 
@@ -168,10 +197,8 @@ def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
     """The page's lines outside the subtrees whose hash is in `template`: those of
     `main` if it has any, and of these the article's alone if they are most of the
     text.  White space in a line becomes one space."""
-    places = page.places.copy()
-    for subtree, start, end, _ in page.subtrees:
-        if subtree in template:
-            places[start:end] = [-1] * (end - start)
+    deleted = covered(((start, end) for subtree, start, end, _ in page.subtrees if subtree in template), len(page.texts))
+    places = [-1 if out else place for out, place in zip(deleted, page.places)]
     sizes = [0, 0, 0, 0]  # characters by place, the last for -1
     for text, place in zip(page.texts, places):
         sizes[place] += len(text.strip())
@@ -198,11 +225,12 @@ def page_parts(pages: pd.Series) -> pd.DataFrame:
     for html in pages:
         page = read_page(html or "")
         own = " ".join(" ".join(t for t, p in zip(page.texts, page.places) if p >= 0).split())
-        upto = [0, *accumulate(len(t.strip()) if p >= 0 else 0 for t, p in zip(page.texts, page.places))]
+        upto, paragraphs = page.sums(0), page.sums(2)
         boxes: dict[int, bool] = {}
         for subtree, start, end, box in page.subtrees:
-            if size := upto[end] - upto[start]:
-                boxes[subtree] = box and (size <= LONG or 2 * size <= upto[-1])
+            if upto[end] > upto[start]:
+                # Paragraphs that are most of a page may be a story published often.
+                boxes[subtree] = box and 2 * (paragraphs[end] - paragraphs[start]) <= upto[-1]
         found.append((xxhash.xxh64_intdigest(own) >> 1, sorted(h if box else -h for h, box in boxes.items())))
     return pd.DataFrame(found, columns=["own", "subtrees"])
 
@@ -219,7 +247,7 @@ def site_templates(parts: DataFrame, least_pages: int = 10, box_share: float = 0
 
     They are on at least `least_pages` pages, where pages with the same text count as
     one.  A box must be on `box_share` of the host's pages, so that those of a single
-    section count; a line, or a long box that is most of a page, on `line_share`."""
+    section count; a line, or a box whose paragraphs are most of a page, on `line_share`."""
     different = parts.groupBy("host", "own").agg(F.max("subtrees").alias("subtrees"))
     counted = (
         different.select("host", F.explode("subtrees").alias("part"))

@@ -42,12 +42,40 @@ NOTICES = {
     "gnu affero general public license": "agpl",
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license": "mpl",
+    "mit license": "mit",
+    "apache license": "apache",
+    "apache license 2 0": "apache-2",
+    "apache license version 2 0": "apache-2",
+    "apache 2 0 license": "apache-2",
+    "licensed under the apache license version 2": "apache-2",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "zlib license": "zlib",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "creative commons attribution": "cc-by",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
     "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
     "creative commons zero": "cc0",
+    "cc0 1 0": "cc0",
+    **{f"cc by{more} {version} 0": f"cc-by{more.replace(' ', '-')}"
+       for more in ("", " nc", " sa", " nd", " nc sa", " nc nd") for version in (1, 2, 3, 4)},
     "all rights reserved": "all-rights-reserved",
 }
 
+# A label that says less than those beginning with it, if one of them is found as well.
+GENERAL = ("gpl", "apache", "bsd", "cc-by", "cc-by-nc")
+
 # Labels under which a text may be reused without asking.
 OPEN = frozenset({"mit", "apache-2", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "cc0", "cc-by", "unlicense", "zlib"})
 
@@ -130,22 +158,29 @@ def scan(text: str) -> dict:
     words = raw.translate(WORDS).split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")  # a character for each byte
     places, granted, noticed, verdicts = [], set(), set(), []
+    word, counted = 0, 1  # words before the place `counted` in the line
     for end, phrase in automaton(tuple(f" {p} " for p in (*GRANTS, *NOTICES))).iter(line):
         phrase = phrase.strip()
         if phrase in GRANTS:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            start = end - len(phrase)
+            # Matches come by their ends; one may begin a few words before the last.
+            word += line.count(" ", counted, start) - line.count(" ", start, counted)
+            counted = start
+            places.append(word)
             granted.add(GRANTS[phrase])
         else:
             noticed.add(NOTICES[phrase])
     lower = raw.translate(LOWER).decode("latin-1")
-    for end, _ in automaton((TAG,)).iter(lower):
-        order = postfix(raw[end + 1 :].split(b"\n", 1)[0].decode("utf-8", "replace"))
+    tags = [end + 1 for end, _ in automaton((TAG,)).iter(lower)]
+    for start, following in zip(tags, [*(t - len(TAG) for t in tags[1:]), len(raw)]):
+        order = postfix(raw[start:following].split(b"\n", 1)[0].decode("utf-8", "replace"))
         if order:
             permitted, names = evaluate(order, OPEN.__contains__)
             verdicts.append(permitted)
             noticed |= names
-    if noticed & {"gpl-2", "gpl-3"}:
-        noticed.discard("gpl")  # the name alone says less
+    for name in GENERAL:
+        if any(other.startswith(f"{name}-") for other in noticed | granted):
+            noticed.discard(name)
     return {
         "n_words": len(words), "n_places": len(places),
         "first_word": min(places, default=None), "last_word": max(places, default=None),

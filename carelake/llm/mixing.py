@@ -23,8 +23,8 @@ from carelake.llm.common import free_name, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The mix's weights are a setting with one entry for each source.
-MOST_SOURCES = 100_000
+# The plan of the mix has one row of numbers for each source, which every worker holds.
+MOST_SOURCES = 2_000_000
 
 # Slices of a source whose lengths are summed on their own.
 SLICES = 256
@@ -40,7 +40,8 @@ def capped_targets(sizes: list[int], weights: list[float], most: float = 3.0) ->
         for i in full or open_:
             targets[i] = float(most * sizes[i]) if full else unit * weights[i]
             left -= targets[i]
-        open_ = [i for i in open_ if i not in set(full)] if full else []
+        closed = set(full or open_)
+        open_ = [i for i in open_ if i not in closed]
     return targets
 
 
@@ -85,18 +86,23 @@ def plan_mix(sizes: dict[str | None, int], weights: tuple[float, ...], most: int
     return Plan(sources, own, targets, blocks, np.array(quota, np.int64))
 
 
-def settled(source: int, slots: np.ndarray, drawn: np.ndarray, quota: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Source and slot number for slots drawn by one source.
+class Settlement:
+    """Evens out what sources drew.  Draws scatter around the quotas; the slots that a
+    source drew beyond its own go, in order, to the sources that drew too few."""
 
-    Draws scatter around the quotas.  The slots that a source drew beyond its own
-    quota go, in order, to the sources that drew too few."""
-    over, under = np.maximum(drawn - quota, 0), np.cumsum(np.maximum(quota - drawn, 0))
-    owner, number = np.full(len(slots), source), slots.copy()
-    extra = slots >= quota[source]
-    place = over[:source].sum() + slots[extra] - quota[source]
-    owner[extra] = np.searchsorted(under, place, side="right")
-    number[extra] = drawn[owner[extra]] + place - np.concatenate([[0], under])[owner[extra]]
-    return owner, number
+    def __init__(self, drawn: np.ndarray, quota: np.ndarray):
+        self.drawn, self.quota = drawn, quota
+        self.over = np.append(0, np.cumsum(np.maximum(drawn - quota, 0)))
+        self.under = np.append(0, np.cumsum(np.maximum(quota - drawn, 0)))
+
+    def __call__(self, source: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Source and slot number for slots drawn by one source."""
+        owner, number = np.full(len(slots), source), slots.copy()
+        extra = slots >= self.quota[source]
+        place = self.over[source] + slots[extra] - self.quota[source]
+        owner[extra] = np.searchsorted(self.under[1:], place, side="right")
+        number[extra] = self.drawn[owner[extra]] + place - self.under[owner[extra]]
+        return owner, number
 
 
 def words(text: str) -> Column:
@@ -148,20 +154,32 @@ def _slots(sized: DataFrame, plan: Plan, shard_slots: int, seed: int) -> DataFra
     drawn = np.zeros(len(quota), np.int64)
     for number, slots in draws.groupBy("number").agg(F.sum("slots")).collect():  # one row for each source
         drawn[number] = slots
+    settled = spark.sparkContext.broadcast(Settlement(drawn, quota))  # a few numbers for each source
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found, held = [], 0
             for shard, number, slots, end in batch.itertuples(index=False):
-                owner, slot = settled(number, np.arange(end - slots, end), drawn, quota)
+                owner, slot = settled.value(number, np.arange(end - slots, end))
                 block = np.empty(slots, np.int64)
                 for one in np.unique(owner):
                     own, size = owner == one, int(blocks[one])
                     block[own] = permuted(slot[own] % size, size, seed * MOST_SOURCES + int(one))
                 order = np.random.default_rng([seed, shard, number]).integers(0, 1 << 62, slots)
-                yield pd.DataFrame({"shard": shard, "place": order, "number": owner, "block": block, "copy": slot // blocks[owner]})
-
+                found.append((np.full(slots, shard), order, owner, block, slot // blocks[owner]))
+                held += slots
+                if held >= 100_000:
+                    yield filled(found)
+                    found, held = [], 0
+            if found:
+                yield filled(found)
+
+    def filled(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("shard", "place", "number", "block", "copy"), map(np.concatenate, zip(*found)))))
+
+    # The running sums of a source end up in one task; its slots are filled by many.
     end = F.sum("slots").over(Window.partitionBy("number").orderBy("shard"))
-    return draws.select("shard", "number", "slots", end.alias("end")).mapInPandas(
+    return draws.select("shard", "number", "slots", end.alias("end")).repartition("shard", "number").mapInPandas(
         fill, "shard long, place long, number long, block long, copy long")
 
 
@@ -185,7 +203,7 @@ def mix_spans(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: in
     listed = sized.sparkSession.createDataFrame(
         list(zip(range(len(sizes)), plan.sources, plan.sizes, plan.targets)),
         "number long, named string, source_size long, target double")
-    sized = sized.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("named"))).drop("named")
+    sized = sized.join(listed, F.col("source").eqNullSafe(F.col("named"))).drop("named")
     # Both sides grow with the data, though what they are made from looks small.
     spans = _slots(sized, plan, shard_slots, seed).join(_pieces(sized, block_words).hint("merge"), ["number", "block"])
     return spans.select("shard", "place", "row", "copy", "first_word", "n_words"), sized.drop("number", "mark")

@@ -59,3 +59,13 @@ def test_mix_of_odd_rows(odd_docs, no_docs):
 def test_cut_words_keeps_white_space_inside():
     assert mixing.cut_words(" a  b\tc\nd é ", [(3, 1), (0, 2)]) == "a  b\nd"
     assert mixing.cut_words(" a  b\n", [(1, 1), (0, 1)]) == " a  b\n"
+
+
+def test_many_sources(spark):
+    """As many sources as a crawl has hosts; targets equal those of a plain version."""
+    docs = spark.range(200_000).selectExpr("id as doc_id", "repeat('w ', cast(id % 7 as int)) as text", "cast(id as string) as source")
+    rows = mixing.words_taken(docs).toPandas().sort_values("source_size", kind="stable")
+    names = sorted(map(str, range(200_000)))
+    left = dict(zip(names, mixing.capped_targets([int(n) % 7 for n in names], [(5, 2, 1)[k % 3] for k in range(len(names))])))
+    assert rows["target"].to_numpy() == pytest.approx([left[str(i)] for i in rows["doc_id"]])
+    assert (rows["taken"] <= 3 * rows["size"]).all() and abs(rows["taken"].sum() - rows["size"].sum()) < 0.2 * rows["size"].sum()

@@ -1,6 +1,8 @@
 """Languages, quality rules, licences and page texts."""
 
+import random
 import re
+import time
 from collections import Counter
 
 from carelake.llm import html_text, language_mix, license_scan, quality_rules
@@ -95,6 +97,32 @@ def test_license_scan(spark, odd_docs, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_phrase_places_equal_a_plain_scan():
+    draw = random.Random(2)
+    parts = [*license_scan.GRANTS, "the", "license", "under", "cc by", "Apache", "é", "--", "\n"]
+    for _ in range(200):
+        text = " ".join(draw.choices(parts, k=draw.randint(0, 40)))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [i for p in license_scan.GRANTS for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]
+        found = license_scan.scan(text)
+        assert (found["n_words"], found["n_places"], found["first_word"], found["last_word"]) == (
+            len(words), len(places), min(places, default=None), max(places, default=None))
+
+
+def test_common_notices_and_long_texts():
+    notices = {
+        "Creative Commons Attribution 4.0": "cc-by", "CC BY 4.0": "cc-by", "CC BY-SA 4.0": "cc-by-sa", "CC-BY-NC-SA 3.0": "cc-by-nc-sa",
+        "Apache License 2.0": "apache-2", "Apache License, Version 2.0": "apache-2", "Released under MIT license": "mit", "ISC License": "isc",
+        "BSD 3-Clause License": "bsd-3-clause", "Creative Commons Attribution-NonCommercial": "cc-by-nc"}
+    for text, label in notices.items():
+        found = license_scan.scan(text)
+        assert label in found["labels"] and set(found["labels"]) <= {label, *found["granted"]} and found["score"] > 0
+    began = time.process_time()
+    text = "under the MIT License, " * 400_000 + "SPDX-License-Identifier: MIT " * 50_000
+    assert license_scan.scan(text)["n_places"] == 400_000
+    assert time.process_time() - began < 30
+
+
 PAGE = """<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class="x">Site of {host} since 1999</div>
 <article><h1>Caf&eacute; {n}</h1><p>One <b>two</b><br>three<p>Same words.<div><span>Get the app today</span></div></article>
 <div class="comments"><p>Nice {n}</p></div><script>var a="</p>";</script></body>"""
@@ -137,6 +165,29 @@ def test_names_of_layouts_and_short_articles_keep_the_story():
     assert text(f"<article>{story}</article><div>Imprint</div>") == want
 
 
+def test_whole_pages_in_forms_widgets_and_broken_markup():
+    def text(body):
+        return html_text.main_text(html_text.read_page(f"<html><head><title>T</title>{body}"))
+
+    story = "<p>The harbour froze over in the night.</p>"
+    want = "The harbour froze over in the night."
+    assert text(f"<body><form><ul><li><a>Home</a></li></ul><article>{story}</article><input></form>") == want
+    assert text(f"<body><form><div>{story}</div></form><footer>Imprint</footer>") == want
+    assert text(f'<body><div class="elementor-widget widget-text">{story}</div>') == want
+    assert text(f'<body class="has-sidebar"><div class="has-sidebar">{story}</div><div class="sidebar">Links</div>') == want
+    assert text(f'<body><article>{story}<div class="share-price">It cost 5.</div><p class="related-party">So they say.</p></article>') == f"{want}\nIt cost 5.\nSo they say."
+    assert text(f"<body><nav><a>Home</a><article>{story}</article>") == want
+    assert text('<body><p><a title="a<b" href="x">link</a> a > b') == "link a > b"
+    assert text(f'<body>{story}<div class="comments"><p>{"I was there. " * 9}</p></div><div class="site-footer">Imprint</div>') == want
+
+
+def test_deep_and_unclosed_markup_takes_linear_time():
+    began = time.process_time()
+    for tag in ("<div>", "<form>", "<b>", "<ul><li>", '<div class="sidebar">', "<p>", "</i>", '<a href="'):
+        html_text.main_text(html_text.read_page("<body><p>Start" + f"{tag}x" * 100_000))
+    assert time.process_time() - began < 60
+
+
 def test_boxes_of_one_section_are_template(spark):
     box = "<div><b>Harbour desk</b><ul><li>Ships</li><li>Tides</li></ul></div>"
     found = texts(spark, [f"<body>{box if n % 10 == 0 else ''}<p>Report {n}</p>{'<p>No news.</p>' if n % 10 == 1 else ''}</body>" for n in range(200)])
