@@ -89,6 +89,27 @@ def run(spark: SparkSession, source: str, state: str, **limits: int) -> None:
     run_available(stream, f"{state}/checkpoint", _process(state), "append")
 
 
+def run_folder_source(spark: SparkSession, folder: str, state: str, files_per_batch: int = 1000) -> None:
+    """Load the files dropped into `folder` since the last run, laid out as a landing area:
+    `<dataset>/run_date=<date>/<path>`.  A file's modification time is its landing.
+
+    The stream's checkpoint remembers the files already read, so each is opened once
+    however often the job restarts and however old its time is; a file written again under
+    the same path is not read again.  Files stay where they are.  Files elsewhere in the
+    folder are left alone."""
+    files = (
+        spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+        .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")  # by default, files a week older than the newest would be passed over
+        .load(folder))
+    place = r"/([^/]+)/run_date=(\d{4}-\d\d-\d\d)/(.+)$"
+    part = lambda k: F.regexp_extract("path", place, k)
+    landed = files.where(F.col("path").rlike(place)).select(
+        part(3).alias("file_path"), part(1).alias("dataset"), F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).alias("file_format"),
+        part(2).cast("date").alias("run_date"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"), "content")
+    run_available(landed, f"{state}/checkpoint", _process(state), "append")
+
+
 def loaded(spark: SparkSession, state: str) -> DataFrame:
     """One row for each path: dataset, landing loaded, and its number of rows."""
     first = F.min_by(F.struct("dataset", "landed_at", "rows_loaded"), "landed_at")

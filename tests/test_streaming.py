@@ -1,6 +1,7 @@
 """Streaming jobs: final state equals the batch answer, across restarts."""
 
 import datetime as dt
+import os
 
 from carelake.jobs import streams as J
 from carelake.session import run_folder
@@ -68,3 +69,26 @@ def test_incremental_load_keeps_the_earliest_landing_in_any_order(spark):
     rows = file_load.raw_rows(spark, state, "payment_rows").collect()
     assert [(r.record_id, r.program_year, r._source_file) for r in rows] == [("a", "a", "p/a.csv")]
     assert [r.landed_at.day for r in file_load.skipped(spark, state).collect()] == [3]
+
+
+def test_files_dropped_into_a_folder_load_once(spark, tmp_path):
+    # Made-up files; the last run finds one new file and one written again.
+    def drop(name, lines, when):
+        path = tmp_path / "area" / "payments" / "run_date=2024-01-01" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join([",".join(PAYMENT_COLUMNS), *[",".join([line] * 16) for line in lines]]))
+        os.utime(path, (when, when))
+
+    area, state = str(tmp_path / "area"), run_folder(spark, "folder-load")
+    drop("a.csv", ["1", "2"], 1_700_000_000)
+    drop("b/c.csv", ["3"], 1_700_000_000)
+    (tmp_path / "area" / "notes.txt").write_text("not landed")
+    file_load.run_folder_source(spark, area, state)
+    file_load.run_folder_source(spark, area, state)
+    counts = lambda: {r.file_path: r.rows_loaded for r in file_load.loaded(spark, state).collect()}
+    assert counts() == {"a.csv": 2, "b/c.csv": 1}
+    drop("a.csv", ["9"] * 5, 1_700_000_900)
+    drop("d.csv", ["4"], 1_700_000_900)
+    file_load.run_folder_source(spark, area, state)
+    assert counts() == {"a.csv": 2, "b/c.csv": 1, "d.csv": 1}
+    assert sorted(r.record_id for r in file_load.raw_rows(spark, state, "payment_rows").collect()) == ["1", "2", "3", "4"]
