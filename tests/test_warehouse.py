@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from carelake.jobs import warehouse as J
 from carelake.jobs.common import raw_paths
@@ -134,4 +133,3 @@ def test_capped_report_lowercases_and_caps(spark, small):
     assert df.columns == ["id"] and df.count() == 100
     df = capped_report(spark, "SELECT payment_id FROM reporting.rpt_provider_payments LIMIT 7")
     assert df.count() == 7
-    assert F is not None
