@@ -56,3 +56,7 @@ def drug_reaction_signals(spark: SparkSession, root: str) -> DataFrame:
 def manufacturer_payments_and_reports(spark: SparkSession, root: str) -> DataFrame:
     models = layers(spark, root)
     return R.manufacturer_payments_and_reports(models.fct_provider_payments, models.fct_adverse_events)
+
+
+def escalating_payments(spark: SparkSession, root: str) -> DataFrame:
+    return R.escalating_payments(layers(spark, root).fct_provider_payments)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.jobs.common import layers, publish, raw_paths, raw_tables, study_end
+from carelake.plans import models as M
 from carelake.plans import warehouse as W
+from carelake.plans.patient_history import store_history, stored_versions
 from carelake.session import run_folder
+from carelake.sources.raw import read_table
 
 
 def stg_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +80,12 @@ ORDER BY Payments DESC, Recipient_State
 def capped_report(spark: SparkSession, root: str) -> DataFrame:
     build_warehouse(spark, root)
     return W.capped_report(spark, DEFAULT_ANALYST_QUERY)
+
+
+def patient_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of every patient's record over the first load and later resends.  The
+    full records and the quarantined patients are stored beside the result."""
+    loads = read_table(spark, root, "patient_rows").unionByName(read_table(spark, root, "patient_resends"))
+    folder = run_folder(spark, "patient_history")
+    store_history(spark, M.stg_patients(spark, loads), folder)
+    return stored_versions(spark, folder).select("patient_id", "version_no", "valid_from", "valid_to", "is_current", "changed_columns")

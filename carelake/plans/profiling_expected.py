@@ -194,3 +194,21 @@ e AS (SELECT upper(trim(manufacturer_sender)) AS m, count(*) AS n FROM ({FCT_ADV
 SELECT coalesce(p.m, e.m) AS manufacturer, coalesce(p.n, 0) AS payments, coalesce(usd, 0) AS total_usd, coalesce(e.n, 0) AS reports
 FROM p FULL JOIN e ON p.m = e.m WHERE coalesce(p.m, e.m) <> ''
 """
+
+ESCALATING_PAYMENTS = f"""
+WITH totals AS (
+  SELECT recipient_npi, date_trunc('month', payment_date)::DATE AS month, sum(payment_amount_usd) AS usd
+  FROM ({FCT_PROVIDER_PAYMENTS}) WHERE recipient_npi <> '' GROUP BY ALL),
+rises AS (
+  SELECT a.recipient_npi, a.month FROM totals a
+  JOIN totals b ON a.recipient_npi = b.recipient_npi AND a.month = b.month + INTERVAL 1 MONTH AND a.usd > b.usd),
+runs AS (
+  SELECT s.recipient_npi, s.month AS first_month, s.usd AS first_usd, e.month AS last_month, e.usd AS last_usd,
+    datediff('month', s.month, e.month) + 1 AS months
+  FROM totals s JOIN totals e ON s.recipient_npi = e.recipient_npi AND e.month >= s.month)
+SELECT recipient_npi, first_month, months::INTEGER, first_usd, last_usd FROM runs
+WHERE months >= 3 AND months - 1 = (
+  SELECT count(*) FROM rises r
+  WHERE r.recipient_npi = runs.recipient_npi AND r.month > runs.first_month AND r.month <= runs.last_month)
+QUALIFY row_number() OVER (PARTITION BY recipient_npi ORDER BY months DESC, first_month) = 1
+"""

@@ -83,9 +83,9 @@ def manufacturer_totals(payments: DataFrame) -> DataFrame:
         F.sum("payment_amount_usd").cast("decimal(38,2)").alias("total_usd"),
         F.count_distinct(npi).alias("recipients"),
     )
-    # The grand total is summed over the aggregated rows (one per
-    # manufacturer), not over the payments again.
-    grand = per_mfr.agg(F.sum("total_usd")).scalar()
+    # One row a manufacturer is few enough for a window over them all, which
+    # spares a second scan of the payments for the grand total.
+    grand = F.sum("total_usd").over(Window.partitionBy())
     return per_mfr.withColumn(
         "share",
         F.when(grand != 0, F.col("total_usd").cast("double") / grand.cast("double")),
@@ -189,3 +189,26 @@ def manufacturer_payments_and_reports(payments: DataFrame, events: DataFrame) ->
         F.coalesce(F.sum("usd"), F.lit(0)).cast("decimal(38,2)").alias("total_usd"),
         F.sum(F.when(F.col("kind") == "report", F.col("n")).otherwise(0)).alias("reports"),
     )
+
+
+def escalating_payments(payments: DataFrame, min_months: int = 3) -> DataFrame:
+    """Physicians whose monthly totals rise for at least `min_months` months on end.
+
+    A run is a series of calendar months, each with payments and each after the first
+    with a larger total than the month before.  Each physician's longest run counts,
+    of equally long ones the earliest."""
+    month = F.trunc("payment_date", "month")
+    totals = payments.where(_non_empty("recipient_npi")).groupBy("recipient_npi", month.alias("month")).agg(
+        F.sum("payment_amount_usd").cast("decimal(38,2)").alias("usd"))
+    order = Window.partitionBy("recipient_npi").orderBy("month")
+    rises = (F.add_months(F.lag("month").over(order), 1) == F.col("month")) & (F.col("usd") > F.lag("usd").over(order))
+    runs = (
+        totals.withColumn("opens", F.when(rises, 0).otherwise(1))
+        .withColumn("run", F.sum("opens").over(order))
+        .groupBy("recipient_npi", "run")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("months"), F.min("month").alias("first_month"),
+            F.min("usd").alias("first_total_usd"), F.max("usd").alias("last_total_usd"))
+    )
+    longest = F.max_by(F.struct("first_month", "months", "first_total_usd", "last_total_usd"), F.struct("months", -F.col("run")))
+    return runs.where(F.col("months") >= min_months).groupBy("recipient_npi").agg(longest.alias("best")).select("recipient_npi", "best.*")

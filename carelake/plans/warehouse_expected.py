@@ -194,3 +194,32 @@ QUALITY_REPORT = "SELECT model, column_name, test, CAST(failures AS BIGINT) AS f
         _unique("mart_patient_risk", MART_PATIENT_RISK, "patient_id"),
         _accepted("mart_patient_risk", MART_PATIENT_RISK, "risk_tier", ("low", "medium", "high")),
     ]) + "\n)"
+
+_RECORD = (
+    "birth_date", "death_date", "ssn", "drivers_license", "passport_number", "name_prefix", "first_name",
+    "last_name", "name_suffix", "maiden_name", "marital_status", "race", "ethnicity", "gender", "birthplace",
+    "address", "city", "state", "county", "zip", "latitude", "longitude", "healthcare_expenses_usd",
+    "healthcare_coverage_usd", "income_usd",
+)
+_ALL_PATIENTS = STG_PATIENTS.replace(
+    "FROM patient_rows", "FROM (SELECT * FROM patient_rows UNION ALL SELECT * FROM patient_resends)")
+
+PATIENT_HISTORY = f"""
+WITH loads AS (SELECT DISTINCT * EXCLUDE (_source_file) FROM ({_ALL_PATIENTS})),
+ordered AS (
+  SELECT * FROM loads WHERE patient_id NOT IN (
+    SELECT patient_id FROM loads GROUP BY patient_id, _loaded_at HAVING count(*) > 1)),
+compared AS (
+  SELECT o, lag(o) OVER (PARTITION BY patient_id ORDER BY _loaded_at) AS b FROM ordered o),
+changes AS (
+  SELECT o.patient_id AS patient_id, o._loaded_at AS valid_from, b IS NULL AS is_first,
+    list_filter([{", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _RECORD)}],
+      lambda x: x IS NOT NULL) AS changed
+  FROM compared),
+versions AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY patient_id ORDER BY valid_from) AS valid_to
+  FROM changes WHERE is_first OR len(changed) > 0)
+SELECT patient_id, row_number() OVER (PARTITION BY patient_id ORDER BY valid_from)::INTEGER,
+  valid_from, valid_to, valid_to IS NULL, CASE WHEN is_first THEN [] ELSE changed END
+FROM versions
+"""

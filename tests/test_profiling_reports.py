@@ -34,6 +34,7 @@ CASES = [
     (JR.patient_age_risk_profile, E.PATIENT_AGE_RISK_PROFILE),
     (JR.drug_reaction_signals, E.DRUG_REACTION_SIGNALS),
     (JR.manufacturer_payments_and_reports, E.MANUFACTURER_PAYMENTS_AND_REPORTS),
+    (JR.escalating_payments, E.ESCALATING_PAYMENTS),
 ]
 
 
