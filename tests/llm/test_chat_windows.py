@@ -30,11 +30,42 @@ def test_round_trip(spark):
 
 
 def test_history_comes_again_without_loss(spark):
-    rows = [(1, i, ("user", "assistant")[i % 2], "one two three four") for i in range(12)]
-    windows = format_windows(spark.createDataFrame(rows, SCHEMA), budget=40, history=16).orderBy("window")
+    rows = [(1, i, ("user", "assistant")[i % 2], "text", 2 if i % 2 else 7) for i in range(12)]
+    windows = format_windows(spark.createDataFrame(rows, f"{SCHEMA}, n long"), budget=91, history=31, tokens="n").orderBy("window")
     found = windows.select("n_repeated", F.size(read_turns(F.col("formatted"))).alias("n"), F.size("loss_spans").alias("learned")).collect()
+    # Every turn has 15 tokens with its marks: windows open every 45 tokens and repeat two turns.
     assert [tuple(r) for r in found] == [(0, 3, 1), (2, 5, 2), (2, 5, 1), (2, 5, 2)]
 
 
+def test_windows_keep_their_budget(spark):
+    """Cuts and history equal those of a plain loop, and windows of several turns fit the
+    budget, also where turns lie in different blocks or have no spaces."""
+    rows = [(1, i * 137, ("system" if i == 0 else "user", "assistant")[i % 2], "汉字" * (i * 31 % 23) + "<|" * (i % 3)) for i in range(150)]
+    rows += [(2, i, "assistant", "x" * (i * 53 % 400)) for i in range(80)]
+    budget, history = 400, 90
+    found = format_windows(spark.createDataFrame(rows, SCHEMA), budget=budget, history=history).collect()
+    for conv in (1, 2):
+        sizes = [len(r[2]) + len(r[3].replace("<|", "<\\|").encode()) + 4 for r in rows if r[0] == conv]
+        system = sizes[0] if conv == 1 else 0
+        own = [0] * len(sizes)
+        done = 0
+        for w in sorted((r for r in found if r.conv_id == conv), key=lambda r: r.window):
+            n = w.formatted.count("<|im_start|>") - w.n_repeated
+            size = sum(sizes[done : done + n])
+            expected, room = 0, history
+            for k in range(done - 1, 0 if system else -1, -1):
+                room -= sizes[k]
+                if room < 0:
+                    break
+                expected += 1
+            assert w.n_repeated == expected + bool(system and done)
+            repeated = sum(sizes[done - expected : done]) + (system if done else 0)
+            assert n == 1 or size + repeated <= budget
+            for k in range(done, done + n):
+                own[k] += 1
+            done += n
+        assert own == [1] * len(sizes)
+
+
 def test_no_rows(spark):
     assert window_digests(format_windows(spark.createDataFrame([], SCHEMA))).count() == 0
