@@ -14,9 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows and queries that meet in one task.
-ROW_BLOCK = 2048
-QUERY_BLOCK = 1024
+# Rows and queries that meet in one task.  A row is copied once for each block of
+# queries, a query once for each block of rows.
+ROW_BLOCK = 8192
+QUERY_BLOCK = 8192
 
 
 def integer_weights(vector: Column, scale: int = 256) -> Column:
