@@ -31,8 +31,12 @@ from carelake.llm.components import components
 # Generator polynomial of the binary Golay code: x^11+x^10+x^6+x^5+x^4+x^2+1.
 GOLAY = 0b110001110101
 
-# An anchor with more fingerprints than this is compared in tiles.
-TILE = 512
+# An anchor with more fingerprints than this is compared in tiles.  The average anchor
+# holds that many from about two billion distinct fingerprints on.
+TILE = 1 << 14
+
+# Pairs of near fingerprints that a task holds before it merges them into groups.
+PAIRS = 1 << 20
 
 
 def fingerprint(text: str, words: int = 3) -> int:
@@ -125,14 +129,17 @@ def links_at_anchors(group: np.ndarray, is_home: np.ndarray, prints: np.ndarray,
 
     Each fingerprint is tied to the first of its component at the anchor, so a
     group of copies gives as many links as members, not as pairs."""
-    row, near, pairs = np.nonzero(is_home)[0], 1, []
+    row, near, root = np.nonzero(is_home)[0], 1, np.arange(len(group))
+    pairs, held = [(row[:0], row[:0])], 0
     while len(row := row[row + near < len(group)]):
         row = row[group[row] == group[row + near]]
         close = row[np.bitwise_count(prints[row] ^ prints[row + near]) <= distance]
         pairs.append((close, close + near))
+        held += len(close)
         near += 1
-    if not pairs:
-        return prints[:0], prints[:0]
+        if held > PAIRS:
+            root = _components(len(group), *map(np.concatenate, zip(*pairs)))
+            pairs, held = [(np.arange(len(group)), root)], 0
     root = _components(len(group), *map(np.concatenate, zip(*pairs)))
     tied = prints != prints[root]
     return prints[tied], prints[root][tied]

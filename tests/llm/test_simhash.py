@@ -50,6 +50,25 @@ def test_fingerprints_in_tight_clusters(spark, monkeypatch):
     assert (found["group"].to_numpy() == brute_groups(prints, prints)).all()
 
 
+def test_crowded_anchor_merges_pairs_as_it_goes(monkeypatch):
+    """One anchor with chains of near fingerprints gives the groups of all pairs, however
+    few pairs are held at a time, and fewer links than members."""
+    rng = np.random.default_rng(5)
+    prints = np.unique(rng.integers(0, 1 << 16, 600) | rng.integers(0, 3, 600) << 40)
+    one, home = np.zeros(len(prints), int), np.ones(len(prints), bool)
+    whole = simhash.links_at_anchors(one, home, prints, 3)
+    monkeypatch.setattr(simhash, "PAIRS", 10)
+    a, b = simhash.links_at_anchors(one, home, prints, 3)
+    assert (a == whole[0]).all() and (b == whole[1]).all() and len(a) < len(prints)
+    wanted = brute_groups(prints, prints)
+    assert dict(zip(a, b)) == {p: g for p, g in zip(prints, wanted) if p != g}
+
+
+def test_fingerprints_go_to_few_anchors():
+    prints = np.random.default_rng(6).integers(-(1 << 62), 1 << 62, 20_000)
+    assert len(simhash.anchors(prints, 3)[0]) < 31 * len(prints)
+
+
 def test_documents_against_brute_force(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     found = simhash.near_duplicates(docs).toPandas()
