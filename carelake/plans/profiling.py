@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import parse_compact_date, plain_number, row_hash
@@ -28,6 +28,10 @@ NULL_PROFILE_COLUMNS = {
 }
 
 
+# Payments compared at once when repeated record ids are looked for.
+PAYMENTS_PER_TASK = 250_000
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -216,23 +220,24 @@ def reloaded_report_changes(events: DataFrame) -> DataFrame:
 
 
 def payment_resends(payments: DataFrame) -> DataFrame:
-    """Record ids that arrived more than once, with distinct amounts and files."""
+    """Record ids that arrived more than once, with distinct amounts and files.
+
+    Most ids are unique, so grouping before the shuffle would only fill memory.  Payments
+    are spread by id over as many tasks as their number asks for; each sorts its own and
+    groups only those that share an id."""
     amount = "total_amount_of_payment_usdollars"
-    per_copy = payments.groupBy("record_id", amount, "_loaded_at", "_source_file").agg(
-        F.count(F.lit(1)).alias("n")
+    spread = payments.select("record_id", amount, "_loaded_at", "_source_file").repartition(
+        1 + payments.count() // PAYMENTS_PER_TASK, "record_id"
     )
-    out = per_copy.groupBy("record_id").agg(
-        F.sum("n").alias("rows"),
-        F.count_distinct(amount).alias("amounts"),
+    repeated = spread.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("record_id"))).where("n > 1")
+    # The highest rank among an id's values is how many distinct ones it has.
+    for name in (amount, "_source_file"):
+        ranked = F.dense_rank().over(Window.partitionBy("record_id").orderBy(F.col(name).asc_nulls_last()))
+        repeated = repeated.withColumn(f"{name}_no", F.when(F.col(name).isNotNull(), ranked).otherwise(0).cast("bigint"))
+    return repeated.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(f"{amount}_no").alias("amounts"),
         F.min("_loaded_at").alias("first_loaded_at"),
         F.max("_loaded_at").alias("last_loaded_at"),
-        F.count_distinct("_source_file").alias("source_files"),
-    )
-    return out.where("rows > 1").select(
-        "record_id",
-        F.col("rows").cast("bigint").alias("rows"),
-        "amounts",
-        "first_loaded_at",
-        "last_loaded_at",
-        "source_files",
+        F.max("_source_file_no").alias("source_files"),
     )

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from carelake.jobs import profiling as JP
+from carelake.plans import profiling as P
 from carelake.jobs import reports as JR
 from carelake.plans import profiling_expected as E
 from carelake.plans.profiling import quarter_bounds
@@ -87,3 +88,13 @@ def test_approx_quantiles_within_rank_error(spark, medium):
 
 
 
+
+
+def test_payment_resends_use_more_tasks_for_more_payments(spark, monkeypatch):
+    monkeypatch.setattr(P, "PAYMENTS_PER_TASK", 10)
+    payments = spark.range(100).selectExpr(
+        "cast(id % 97 as string) as record_id", "if(id = 1, null, cast(id as string)) as total_amount_of_payment_usdollars",
+        "timestamp_ntz'2025-01-01' + make_dt_interval(int(id)) as _loaded_at", "'file' || id % 2 as _source_file")
+    found = P.payment_resends(payments)
+    assert found.rdd.getNumPartitions() == 11
+    assert sorted((r.record_id, r.rows, r.amounts, r.source_files) for r in found.collect()) == [("0", 2, 2, 2), ("1", 2, 1, 2), ("2", 2, 2, 2)]
